@@ -1,0 +1,144 @@
+"""Keyed result tables kept up to date by merging batches into them.
+
+Each table is a folder of parquet versions (v000001, v000002, ...); a merge
+reads the newest complete version, computes the next one with DataFrame
+operations and writes it as a new folder, so a failed merge leaves the
+previous version intact and a re-run recomputes the same version.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from linkpulse.functions.folds import is_down
+from linkpulse.plans.history import current_status
+
+STATUS_COLUMNS = ["key", "name", "ip", "status", "code", "ts", "log_partition", "log_offset",
+                  "reports", "downs"]
+
+
+class VersionedTable:
+    """A parquet table stored as numbered immutable versions under one folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit() and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[1:]))
+        return sorted(out)
+
+    def version(self) -> int:
+        v = self._versions()
+        return v[-1] if v else 0
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.version() if version is None else version
+        if v == 0:
+            return None
+        return self.spark.read.parquet(os.path.join(self.path, f"v{v:06d}"))
+
+    def write(self, df: DataFrame, version: int | None = None) -> int:
+        v = self.version() + 1 if version is None else version
+        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v{v:06d}"))
+        return v
+
+
+def merge_status(current: DataFrame | None, new_events: DataFrame) -> DataFrame:
+    """Next status table: per key the later of the stored and the new last record,
+    with report and DOWN counts added. `new_events` must hold only records not
+    merged before (link events frame)."""
+    fresh = current_status(new_events)
+    if current is None:
+        return fresh
+    both = current.unionByName(fresh)
+    return (both.groupBy("key").agg(
+        F.max_by(F.struct(*STATUS_COLUMNS[1:8]), F.col("last_ord")).alias("_l"),
+        F.max("last_ord").alias("last_ord"),
+        F.sum("reports").cast("long").alias("reports"), F.sum("downs").cast("long").alias("downs"))
+        .select("key", "_l.*", "reports", "downs", "last_ord"))
+
+
+class StatusTable:
+    """Current status per link, merged from batches of decoded link events.
+
+    Which records were merged is tracked as the committed offset per log
+    partition (a table with one row per partition): a record is new when its
+    offset is above its partition's committed offset. Offsets rise with
+    arrival inside a partition, so batches cut from the topic in arrival
+    order merge exactly once, and merging a batch again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = VersionedTable(spark, os.path.join(path, "status"))
+        self.offsets = VersionedTable(spark, os.path.join(path, "offsets"))
+
+    def merge(self, events: DataFrame) -> None:
+        committed = self.offsets.read()
+        new = events
+        if committed is not None:
+            new = (events.join(F.broadcast(committed), "log_partition", "left")
+                         .where(F.col("committed").isNull() | (F.col("log_offset") > F.col("committed")))
+                         .drop("committed"))
+        nxt = merge_status(self.table.read(), new)
+        version = self.table.write(nxt)
+        offs = new.groupBy("log_partition").agg(F.max("log_offset").alias("committed"))
+        if committed is not None:
+            offs = (committed.unionByName(offs).groupBy("log_partition")
+                             .agg(F.max("committed").alias("committed")))
+        self.offsets.write(offs, version)
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*STATUS_COLUMNS)
+
+
+def merge_window_results(current: DataFrame | None, delivered: DataFrame,
+                         keys: tuple[str, ...] = ("key", "window_start_ms")) -> DataFrame:
+    """Insert-or-replace by key. Final window rows are never revised, so
+    re-deliveries carry identical rows and merging is idempotent."""
+    fresh = delivered.dropDuplicates(list(keys))
+    if current is None:
+        return fresh
+    return current.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh)
+
+
+def merge_latest_alerts(current: DataFrame | None, ledger: DataFrame | None,
+                        messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Next latest-alert table and message ledger.
+
+    The ledger holds the coordinates of every merged message, so a message
+    merged again, in any batch or order, is skipped and counts once.
+    """
+    coords = ["topic", "log_partition", "log_offset"]
+    m = messages.where(F.col("key").isNotNull()).dropDuplicates(coords)
+    if ledger is not None:
+        m = m.join(ledger, coords, "left_anti")
+    o = F.struct("event_ts", "log_partition", "log_offset")
+    fresh = m.groupBy("key").agg(
+        F.max_by(F.struct("event_ts", "log_partition", "log_offset", "name", "ip", "down_count",
+                          "codes", "status"), o).alias("_l"),
+        F.count("*").alias("alerts")).select("key", "_l.*", "alerts")
+    new_ledger = m.select(*coords) if ledger is None else ledger.unionByName(m.select(*coords))
+    if current is None:
+        return fresh, new_ledger
+    both = current.unionByName(fresh)
+    merged = (both.groupBy("key").agg(
+        F.max_by(F.struct("event_ts", "log_partition", "log_offset", "name", "ip", "down_count",
+                          "codes", "status"), o).alias("_l"),
+        F.sum("alerts").cast("long").alias("alerts")).select("key", "_l.*", "alerts"))
+    return merged, new_ledger
+
+
+def downs(col: str = "status"):
+    return is_down(F.col(col))
