@@ -64,29 +64,41 @@ def segment(ev: Column) -> Column:
 def _merge(acc: Column, item: Column) -> Column:
     s = item["seg"]
     boundary = acc["last_status"].isNotNull() & ~s["first_status"].eqNullSafe(acc["last_status"])
+    empty = acc["n"] == 0
     return F.struct(
         (acc["n"] + s["n"]).alias("n"),
         (acc["ups"] + s["ups"]).alias("ups"),
         (acc["downs"] + s["downs"]).alias("downs"),
         (acc["toggles"] + s["toggles"] + F.when(boundary, _one()).otherwise(_zero())).alias("toggles"),
+        F.when(empty, s["first_status"]).otherwise(acc["first_status"]).alias("first_status"),
         s["last_status"].alias("last_status"),
+        s["last_name"].alias("last_name"),
+        s["last_ip"].alias("last_ip"),
+        F.concat(acc["codes"], s["codes"]).alias("codes"),
         F.when(s["downs"] == s["n"], acc["streak"] + s["n"]).otherwise(s["streak"]).alias("streak"),
         F.greatest(acc["max_t"], s["max_t"]).alias("max_t"),
     )
 
 
 def combine(segs: Column) -> Column:
-    """Merges slice-sorted struct<slice, seg> items into one window aggregate."""
-    init = F.struct(_zero().alias("n"), _zero().alias("ups"), _zero().alias("downs"), _zero().alias("toggles"),
-                    F.lit(None).cast("string").alias("last_status"), _zero().alias("streak"),
-                    F.lit(None).cast("long").alias("max_t"))
-    folded = F.aggregate(segs, init, _merge)
-    last = F.element_at(segs, -1)["seg"]
-    return F.struct(
-        folded["n"].alias("n"), folded["ups"].alias("up_count"), folded["downs"].alias("down_count"),
-        folded["toggles"].alias("toggle_count"), folded["streak"].alias("streak"),
-        folded["max_t"].alias("max_t"),
-        F.array_join(F.transform(segs, lambda x: x["seg"]["codes"]), "").alias("codes"),
-        last["last_name"].alias("name"), last["last_ip"].alias("ip"),
-        last["last_status"].alias("status"),
-    )
+    """Merges slice-sorted struct<slice, seg> items into one segment (same shape).
+
+    codes are joined once with array_join rather than concatenated per step.
+    """
+    init = F.struct(_zero().alias("n"), _zero().alias("ups"), _zero().alias("downs"),
+                    _zero().alias("toggles"), F.lit(None).cast("string").alias("first_status"),
+                    F.lit(None).cast("string").alias("last_status"),
+                    F.lit(None).cast("string").alias("last_name"), F.lit(None).cast("string").alias("last_ip"),
+                    F.lit("").alias("codes"), _zero().alias("streak"), F.lit(None).cast("long").alias("max_t"))
+    no_codes = F.transform(segs, lambda x: F.struct(x["slice"].alias("slice"),
+                                                     x["seg"].withField("codes", F.lit("")).alias("seg")))
+    folded = F.aggregate(no_codes, init, _merge)
+    return folded.withField("codes", F.array_join(F.transform(segs, lambda x: x["seg"]["codes"]), ""))
+
+
+def columns(seg: Column) -> list[Column]:
+    """Output columns of a window segment."""
+    return [seg["n"].alias("n"), seg["ups"].alias("up_count"), seg["downs"].alias("down_count"),
+            seg["toggles"].alias("toggle_count"), seg["streak"].alias("streak"), seg["max_t"].alias("max_t"),
+            seg["codes"].alias("codes"), seg["last_name"].alias("name"), seg["last_ip"].alias("ip"),
+            seg["last_status"].alias("status")]

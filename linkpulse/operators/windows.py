@@ -75,19 +75,30 @@ def sliding_members(ev: DataFrame, diff_ms: int, anchors: DataFrame | None = Non
                   .drop("_b"))
 
 
+def fold_segments(members: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Ordered fold of members per group into one `seg` struct, in two levels
+    (see functions.folds). Segments of the same group can be folded again,
+    which is how streaming state absorbs each micro-batch."""
+    seg = (members.groupBy(*group_cols, "slice")
+                  .agg(F.sort_array(F.collect_list(folds.member())).alias("_ev"))
+                  .select(*group_cols, "slice", folds.segment(F.col("_ev")).alias("seg")))
+    return merge_segments(seg, group_cols)
+
+
+def merge_segments(segs: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Folds rows of (group_cols, slice, seg) into one seg per group, by slice."""
+    return (segs.groupBy(*group_cols)
+                .agg(F.sort_array(F.collect_list(F.struct("slice", "seg"))).alias("_segs"))
+                .select(*group_cols, folds.combine(F.col("_segs")).alias("seg")))
+
+
 def fold(members: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Ordered fold of members per group, in two levels (see functions.folds).
+    """Ordered fold of members per group.
 
     Returns group_cols plus n, up_count, down_count, toggle_count, streak,
     max_t, codes, name, ip, status.
     """
-    seg = (members.groupBy(*group_cols, "slice")
-                  .agg(F.sort_array(F.collect_list(folds.member())).alias("_ev"))
-                  .select(*group_cols, "slice", folds.segment(F.col("_ev")).alias("seg")))
-    out = (seg.groupBy(*group_cols)
-              .agg(F.sort_array(F.collect_list(F.struct("slice", "seg"))).alias("_segs"))
-              .select(*group_cols, folds.combine(F.col("_segs")).alias("_w")))
-    return out.select(*group_cols, "_w.*")
+    return fold_segments(members, group_cols).select(*group_cols, *folds.columns(F.col("seg")))
 
 
 def closed(windows: DataFrame, grace_ms: int, st: "F.Column") -> DataFrame:

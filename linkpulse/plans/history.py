@@ -32,8 +32,11 @@ def _runs(ev: DataFrame, part: list[str]) -> DataFrame:
         "run", F.when(F.col("_down"), F.col("_nd")).otherwise(F.col("_nd") - 1)).drop("_nd")
 
 
-def outage_episodes(ev: DataFrame) -> DataFrame:
-    """Maximal runs of consecutive DOWN reports per link and what ended them."""
+def outage_episodes(ev: DataFrame, ended_only: bool = False) -> DataFrame:
+    """Maximal runs of consecutive DOWN reports per link and what ended them.
+
+    ended_only keeps the runs a later record ended, as the continuous job emits.
+    """
     runs = _runs(ev, ["key"])
     down = F.col("_down")
     g = (runs.groupBy("key", "run").agg(
@@ -42,6 +45,8 @@ def outage_episodes(ev: DataFrame) -> DataFrame:
             F.max(F.when(down, F.struct("ord", "ts"))).alias("_last"),
             F.max(F.when(~down, F.struct("ord", "status", "ts"))).alias("_end"))
          .where(F.col("down_reports") > 0))
+    if ended_only:
+        g = g.where(F.col("_end").isNotNull())
     return g.select("key", F.col("_first.log_partition").alias("first_log_partition"),
                     F.col("_first.log_offset").alias("first_log_offset"),
                     F.col("_first.ts").alias("start_ts"), F.col("_last.ts").alias("end_ts"),

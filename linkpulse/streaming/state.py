@@ -1,0 +1,41 @@
+"""Epoch-versioned state tables and sinks for foreachBatch jobs."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkpulse.plans.tables import VersionedTable
+
+
+class EpochState(VersionedTable):
+    """State written once per epoch; an epoch reads the newest version below it."""
+
+    def before(self, epoch: int) -> DataFrame | None:
+        older = [v for v in self._versions() if v < epoch + 1]
+        return self.read(older[-1]) if older else None
+
+    def put(self, epoch: int, df: DataFrame) -> None:
+        self.write(df, epoch + 1)
+
+
+class EpochSink:
+    """Append-only parquet sink; each epoch owns one sub-folder it overwrites."""
+
+    def __init__(self, spark: SparkSession, path: str, key_col: str | None = None):
+        self.spark, self.path, self.key_col = spark, path.rstrip("/"), key_col
+
+    def put(self, epoch: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.path, f"epoch={epoch:010d}"))
+
+    def read(self, schema=None) -> DataFrame:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            if schema is None:
+                raise FileNotFoundError(self.path)
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.option("basePath", self.path).parquet(self.path)
+        return df.drop("epoch")
