@@ -61,6 +61,23 @@ def segment(ev: Column) -> Column:
     )
 
 
+def segment_from_parts(n: Column, downs: Column, toggles: Column, first: Column, last: Column,
+                       max_t: Column, ev: Column) -> Column:
+    """A segment from built-in aggregates and an arrival-sorted array of
+    struct<ord, code, d> (d: the record is DOWN). The trailing streak is the
+    position of the last non-DOWN flag counted from the end."""
+    n = n.cast("long")
+    pos = F.array_position(F.reverse(F.transform(ev, lambda x: x["d"])), F.lit(False))
+    streak = F.when(pos == 0, n).otherwise(pos - 1).cast("long")
+    return F.struct(
+        n.alias("n"), (n - downs).cast("long").alias("ups"), downs.cast("long").alias("downs"),
+        toggles.cast("long").alias("toggles"), first["status"].alias("first_status"),
+        last["status"].alias("last_status"), last["name"].alias("last_name"), last["ip"].alias("last_ip"),
+        F.array_join(F.transform(ev, lambda x: F.coalesce(x["code"], F.lit(""))), "").alias("codes"),
+        streak.alias("streak"), max_t.cast("long").alias("max_t"),
+    )
+
+
 def _merge(acc: Column, item: Column) -> Column:
     s = item["seg"]
     boundary = acc["last_status"].isNotNull() & ~s["first_status"].eqNullSafe(acc["last_status"])
@@ -93,7 +110,9 @@ def combine(segs: Column) -> Column:
     no_codes = F.transform(segs, lambda x: F.struct(x["slice"].alias("slice"),
                                                      x["seg"].withField("codes", F.lit("")).alias("seg")))
     folded = F.aggregate(no_codes, init, _merge)
-    return folded.withField("codes", F.array_join(F.transform(segs, lambda x: x["seg"]["codes"]), ""))
+    merged = folded.withField("codes", F.array_join(F.transform(segs, lambda x: x["seg"]["codes"]), ""))
+    # Most groups hold one segment; CASE evaluates only the branch it takes.
+    return F.when(F.size(segs) == 1, F.get(segs, 0)["seg"]).otherwise(merged)
 
 
 def columns(seg: Column) -> list[Column]:

@@ -12,11 +12,21 @@ status, code, name, ip (plus any pass-through columns).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from linkpulse.functions import folds
 
 
+def once(df: DataFrame, *cols) -> DataFrame:
+    """Adds columns computed exactly once per row.
+
+    The values pass through a one-element inline generator, which the
+    optimizer does not inline into later projections, so reading several
+    fields of an expensive struct does not evaluate it once per field.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def check_fixed(size_ms: int, advance_ms: int | None = None) -> None:
     if size_ms <= 0:
         raise ValueError("window size must be positive")
@@ -75,30 +85,49 @@ def sliding_members(ev: DataFrame, diff_ms: int, anchors: DataFrame | None = Non
                   .drop("_b"))
 
 
-def fold_segments(members: DataFrame, group_cols: list[str]) -> DataFrame:
+def fold_segments(members: DataFrame, group_cols: list[str], toggles: bool = True) -> DataFrame:
     """Ordered fold of members per group into one `seg` struct, in two levels
     (see functions.folds). Segments of the same group can be folded again,
-    which is how streaming state absorbs each micro-batch."""
+    which is how streaming state absorbs each micro-batch.
+
+    Level one uses built-in aggregates; only the codes and DOWN flags are
+    collected as an arrival-sorted array. Toggles inside a segment come from
+    a lag over the same (group, slice) partitioning, so they add a sort but no
+    shuffle; toggles=False skips them (alerts do not report toggles).
+    """
+    status = F.col("status")
+    if toggles:
+        w = Window.partitionBy(*group_cols, "slice").orderBy("ord")
+        prev = F.lag("status").over(w)
+        members = members.withColumn("_tg", prev.isNotNull() & ~status.eqNullSafe(prev))
+    down = folds.is_down(status)
     seg = (members.groupBy(*group_cols, "slice")
-                  .agg(F.sort_array(F.collect_list(folds.member())).alias("_ev"))
-                  .select(*group_cols, "slice", folds.segment(F.col("_ev")).alias("seg")))
+                  .agg(F.count(F.lit(1)).alias("_n"), F.count_if(down).alias("_downs"),
+                       (F.count_if("_tg") if toggles else F.lit(0).cast("long")).alias("_toggles"),
+                       F.min_by(F.struct("status"), F.col("ord")).alias("_first"),
+                       F.max_by(F.struct("status", "name", "ip"), F.col("ord")).alias("_last"),
+                       F.max("t_ms").alias("_max_t"),
+                       F.sort_array(F.collect_list(F.struct("ord", "code", down.alias("d")))).alias("_ev"))
+                  .select(*group_cols, "slice", folds.segment_from_parts(
+                      F.col("_n"), F.col("_downs"), F.col("_toggles"), F.col("_first"), F.col("_last"),
+                      F.col("_max_t"), F.col("_ev")).alias("seg")))
     return merge_segments(seg, group_cols)
 
 
 def merge_segments(segs: DataFrame, group_cols: list[str]) -> DataFrame:
     """Folds rows of (group_cols, slice, seg) into one seg per group, by slice."""
-    return (segs.groupBy(*group_cols)
-                .agg(F.sort_array(F.collect_list(F.struct("slice", "seg"))).alias("_segs"))
-                .select(*group_cols, folds.combine(F.col("_segs")).alias("seg")))
+    grouped = (segs.groupBy(*group_cols)
+                   .agg(F.sort_array(F.collect_list(F.struct("slice", "seg"))).alias("_segs")))
+    return once(grouped, folds.combine(F.col("_segs")).alias("seg")).select(*group_cols, "seg")
 
 
-def fold(members: DataFrame, group_cols: list[str]) -> DataFrame:
+def fold(members: DataFrame, group_cols: list[str], toggles: bool = True) -> DataFrame:
     """Ordered fold of members per group.
 
     Returns group_cols plus n, up_count, down_count, toggle_count, streak,
     max_t, codes, name, ip, status.
     """
-    return fold_segments(members, group_cols).select(*group_cols, *folds.columns(F.col("seg")))
+    return fold_segments(members, group_cols, toggles).select(*group_cols, *folds.columns(F.col("seg")))
 
 
 def closed(windows: DataFrame, grace_ms: int, st: "F.Column") -> DataFrame:

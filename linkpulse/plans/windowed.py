@@ -39,7 +39,7 @@ def hopping_summary(ev: DataFrame, size_ms: int = 10_000, advance_ms: int = 5_00
 def sliding_monitor(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int = 0,
                     final_only: bool = True) -> DataFrame:
     """Every sliding window with its trailing DOWN streak, codes and last values."""
-    folded = W.fold(W.sliding_members(ev, diff_ms), GROUP)
+    folded = W.fold(W.sliding_members(ev, diff_ms), GROUP, toggles=False)
     if final_only:
         folded = W.closed(folded, grace_ms, W.stream_time(folded))
     return folded.select("key", "window_start_ms", "window_end_ms", "name", "ip",
@@ -105,7 +105,7 @@ def sliding_alerts_replay(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int =
     from linkpulse.operators import lateness as L
     ev = L.with_stream_time(ev)
     members = L.counted(W.sliding_members(ev, diff_ms), grace_ms, inclusive_end=True)
-    folded = W.fold(members, GROUP)
+    folded = W.fold(members, GROUP, toggles=False)
     st = ev.select(F.max("t_ms")).scalar()
     return (W.closed(folded, grace_ms, st)
             .select("key", "window_start_ms", "window_end_ms", "name", "ip",

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from linkpulse import schemas
 from linkpulse.functions import jsonfields as J
+from linkpulse.operators.windows import once
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -33,43 +34,49 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per (log_partition, log_offset); repeats are identical copies."""
-    return raw.dropDuplicates(["log_partition", "log_offset"])
+    """One row per (log_partition, log_offset).
+
+    Repeated rows of a record are identical in every column, so a distinct
+    over all columns removes them; it plans as a hash aggregate with a
+    map-side pre-aggregation, where a dedup on two of the columns would have
+    to carry the string columns through a sort-based aggregate.
+    """
+    return raw.distinct()
 
 
 def _checked(df: DataFrame) -> DataFrame:
-    """Adds the parsed payload and the first reject reason (null when valid)."""
+    """Adds typed payload fields and `_reason`, the first reject reason (null when valid)."""
     payload = F.col("payload")
-    v = J.parse(payload)
-    df = df.withColumn("_v", v)
+    df = once(df, J.parse(payload).alias("_v"))
     v = F.col("_v")
-    t_name, t_ip, t_code = (J.field_type(v, f) for f in ("name", "ip", "code"))
-    t_status, t_bias = J.field_type(v, "status"), J.field_type(v, "bias")
-    status_text = J.get_string(v, "status")
-    bad_json = (~J.is_object(payload, v) | ~J.is_string_or_null(t_name)
-                | ~J.is_string_or_null(t_ip) | ~J.is_string_or_null(t_code)
-                | ~J.is_number_or_null(t_bias))
+    df = once(df, *[J.field_type(v, f).alias(f"_t_{f}") for f in ("name", "ip", "code", "status", "bias")],
+               J.get_string(v, "name").alias("_name"), J.get_string(v, "ip").alias("_ip"),
+               J.get_string(v, "code").alias("_code"), J.get_string(v, "status").alias("_status"),
+               J.get_double(v, "bias").alias("_bias"),
+               J.is_object(payload, v).alias("_obj")).drop("_v")
+    t = {f: F.col(f"_t_{f}") for f in ("name", "ip", "code", "status", "bias")}
+    bad_json = (~F.col("_obj") | ~J.is_string_or_null(t["name"]) | ~J.is_string_or_null(t["ip"])
+                | ~J.is_string_or_null(t["code"]) | ~J.is_number_or_null(t["bias"]))
     reason = (F.when(payload.isNull(), "null_payload")
               .when(bad_json, "bad_json")
-              .when(~J.status_ok(t_status, status_text), "bad_status")
+              .when(~J.status_ok(t["status"], F.col("_status")), "bad_status")
               .when(F.col("msg_key").isNull(), "null_key")
               .when(F.col("event_ts").isNull() | (F.col("event_ts") < F.lit(EPOCH).cast("timestamp")),
                     "bad_time"))
-    return df.withColumn("_reason", reason).withColumn("_status_t", t_status)
+    return df.withColumn("_reason", reason)
+
+
+def _decoded_cols() -> list[Column]:
+    return [F.col("_name").alias("name"), F.col("_ip").alias("ip"), F.col("_code").alias("code"),
+            F.when(F.col("_t_status").isNull(), F.lit("UP")).otherwise(F.col("_status")).alias("status"),
+            F.coalesce(F.col("_bias"), F.lit(0.0)).alias("bias")]
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Decoded link records (schemas.DECODED) from deduplicated raw records."""
-    v = F.col("_v")
     return (_checked(records).where(F.col("_reason").isNull())
             .select(F.col("msg_key").alias("key"), F.col("event_ts").alias("ts"),
-                    "ingest_ts", "log_partition", "log_offset",
-                    J.get_string(v, "name").alias("name"),
-                    J.get_string(v, "ip").alias("ip"),
-                    J.get_string(v, "code").alias("code"),
-                    F.when(F.col("_status_t").isNull(), F.lit("UP"))
-                     .otherwise(J.get_string(v, "status")).alias("status"),
-                    F.coalesce(J.get_double(v, "bias"), F.lit(0.0)).alias("bias")))
+                    "ingest_ts", "log_partition", "log_offset", *_decoded_cols()))
 
 
 def reject_records(records: DataFrame) -> DataFrame:
@@ -85,16 +92,9 @@ def split_records(records: DataFrame) -> DataFrame:
     Useful when one pass must produce both the decoded table and the
     quarantine, as the ingest job does.
     """
-    v = F.col("_v")
     return (_checked(records)
             .select("topic", "log_partition", "log_offset", "event_ts", "ingest_ts", "msg_key",
-                    "payload", F.col("_reason").alias("reason"),
-                    J.get_string(v, "name").alias("name"),
-                    J.get_string(v, "ip").alias("ip"),
-                    J.get_string(v, "code").alias("code"),
-                    F.when(F.col("_status_t").isNull(), F.lit("UP"))
-                     .otherwise(J.get_string(v, "status")).alias("status"),
-                    F.coalesce(J.get_double(v, "bias"), F.lit(0.0)).alias("bias")))
+                    "payload", F.col("_reason").alias("reason"), *_decoded_cols()))
 
 
 def decode(raw: DataFrame) -> DataFrame:
