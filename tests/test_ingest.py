@@ -59,3 +59,29 @@ def test_hot_links_exact_against_counts(spark):
     df = spark.createDataFrame([(k,) for k in keys], "key string").repartition(7)
     got = {r.key: r.records_est for r in hot_links(df, 0.01).collect()}
     assert got == {"hot": 500, "warm": 20}
+
+
+def test_summary_and_alert_round_trip(spark):
+    from linkpulse.plans import alerts as A
+    from linkpulse.plans import windowed as WD
+    from linkpulse.sources import outputs as O
+    from tests.helpers import link_frame, spec
+    rows = spec("a@2 b@6 c@10 d@16 e@32 f@35 z@40", "Link ü", "DOWN") + [("Link ü", 41, None, None)]
+    ev = link_frame(spark, rows)
+    summ = WD.tumbling_summary(ev, 10)
+    msgs = A.summary_export(summ).select(
+        F.lit("link.tumbling").alias("topic"), F.lit(0).alias("log_partition"),
+        F.monotonically_increasing_id().alias("log_offset"), F.current_timestamp().alias("event_ts"),
+        F.col("key").alias("msg_key"), F.col("value").alias("payload"))
+    back = O.summary_messages(msgs.select([F.col(c).cast(f.dataType) for c, f in
+                                           zip(msgs.columns, schemas.WINDOW_OUTPUTS.fields)]))
+    cols = ["key", "name", "codes", "status", "up_count", "down_count", "toggle_count"]
+    assert sorted(map(tuple, back.select(*cols).collect())) == sorted(map(tuple, summ.select(*cols).collect()))
+    al = WD.sliding_alerts(ev, 30, 0, 1)
+    amsgs = A.monitor_export(al).select(
+        F.lit("link.sliding").alias("topic"), F.lit(0).alias("log_partition"),
+        F.monotonically_increasing_id().alias("log_offset"), F.current_timestamp().alias("event_ts"),
+        F.col("key").alias("msg_key"), F.col("value").alias("payload"))
+    aback = O.alert_messages(amsgs)
+    acols = ["key", "name", "ip", "down_count", "codes", "status"]
+    assert sorted(map(tuple, aback.select(*acols).collect())) == sorted(map(tuple, al.select(*acols).collect()))
