@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm import lengths, mixing, packing, pages, pitman_yor, quality, token_files
+from linkpulse.llm import hnsw, lengths, mixing, packing, pages, pitman_yor, quality, token_files
 from linkpulse.session import job_dir
 
 
@@ -59,3 +59,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model that learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return pitman_yor.score_texts(_table(spark, folder, "documents"), held_out)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return hnsw.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
