@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkpulse.llm import hnsw, lengths, mixing, packing, pages, pitman_yor, quality, token_files
+from linkpulse.llm import (
+    hnsw,
+    lengths,
+    mixing,
+    near_duplicates,
+    packing,
+    pages,
+    pitman_yor,
+    quality,
+    token_files,
+)
 from linkpulse.session import job_dir
 
 
@@ -64,3 +74,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return hnsw.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
