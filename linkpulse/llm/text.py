@@ -44,7 +44,7 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[starts[0]:starts[-1]], starts - starts[0]
 
 
-def pieces(column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def pieces(column: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of at most `most_bytes` bytes each; a longer text is a range of its own."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0)).astype(np.int64)
     ends = np.cumsum(sizes)
@@ -62,7 +62,7 @@ def _power(name: str, base: np.uint64, n: int) -> np.ndarray:
         steps = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         steps[0] = 1
         have = np.multiply.accumulate(steps)
-        if n <= 8 << 20:
+        if n <= 2 << 20:
             _powers[name] = have
     return have[:n]
 
