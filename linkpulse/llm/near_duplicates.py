@@ -9,8 +9,8 @@ Arrivals later than every winner can't matter, so the process ends early.
 Documents whose signatures agree in a whole band are candidates. Links are
 checked on the full shingle sets. A band's bucket isn't expanded into all pairs:
 its members are compared with a leader, and only those that stay outside the
-leader's component are compared with the rest. So no link that joins two
-components inside a bucket is lost.
+leader's component are compared with the rest, in blocks. So no link that joins
+two components inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -139,6 +139,52 @@ def _checked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(map_batches(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y"), _similar, "a long, b long"), "links")
 
 
+def _blocks_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the texts of two blocks, from one product of their shingle incidence matrices."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            sides = []
+            for name in ("asking", "texts"):
+                texts = batch.column(name)[row].values
+                sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in texts.field("shingles")]
+                sizes = np.array([len(x) for x in sets])
+                sides.append((np.asarray(texts.field("text_no")), sizes, np.repeat(np.arange(len(sets)), sizes),
+                              np.concatenate(sets)))
+            (a, size_a, row_a, value_a), (b, size_b, row_b, value_b) = sides
+            shared = np.intersect1d(value_a, value_b)
+            common = np.zeros((len(a), len(b)), np.float32)
+            for first in range(0, len(shared), 4096):
+                some = shared[first:first + 4096]
+                dense = []
+                for n, rows, values in ((len(a), row_a, value_a), (len(b), row_b, value_b)):
+                    at = np.minimum(np.searchsorted(some, values), len(some) - 1)
+                    hit = some[at] == values
+                    dense.append(np.zeros((n, len(some)), np.float32))
+                    dense[-1][rows[hit], at[hit]] = 1
+                common += dense[0] @ dense[1].T
+            total = size_a[:, None] + size_b[None, :] - common
+            i, j = np.nonzero((common >= SIMILARITY * total - 1e-6) & (a[:, None] != b[None, :]))
+            yield pa.RecordBatch.from_arrays([pa.array(a[i]), pa.array(b[j])], ["a", "b"])
+
+
+def _links_across(circles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of the texts outside a circle's component (own != circle) to all others in the circle.
+
+    A circle is everyone who shares a bucket with a component. It is cut into blocks
+    of about 256 texts, and blocks are compared as a whole, so no table of pairs is made.
+    """
+    outside = F.col("own") != F.col("circle")
+    # With two texts, one led the other, and they have been compared.
+    sizes = (circles.groupBy("circle").agg(F.count("*").alias("n"), F.count_if(outside).alias("outside"))
+             .where("n > 2 and outside > 0"))
+    block = F.pmod(F.xxhash64("text_no"), F.ceil(F.col("n") / 256)).alias("block")
+    blocks = stored(circles.join(sizes, "circle").join(sets, "text_no").groupBy("circle", block).agg(
+        F.collect_list(F.struct("text_no", "shingles")).alias("texts"),
+        F.collect_list(F.when(outside, F.struct("text_no", "shingles"))).alias("asking")), "blocks")
+    pairs = blocks.where(F.size("asking") > 0).select("circle", "asking").join(blocks.select("circle", "texts"), "circle")
+    return stored(map_batches(pairs.select("asking", "texts"), _blocks_similar, "a long, b long"), "links")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id and class_id (the smallest doc_id of its group) for every document.
 
@@ -166,17 +212,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _checked(led.where("text_no != leader").select(F.col("text_no").alias("a"), F.col("leader").alias("b")).distinct(), sets)
     groups = stored(connected_components(links), "groups")
 
-    # Whoever isn't in its leader's component yet meets the other members of the bucket.
+    # Whoever isn't in its leader's component yet meets everyone who shares a bucket with that component.
     group_of = lambda node: groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_group"))
-    placed = (led.join(group_of("text_no"), "text_no", "left").join(group_of("leader"), "leader", "left")
-              .select("band", "text_no", "leader", F.coalesce("text_no_group", "text_no").alias("own"),
-                      F.coalesce("leader_group", "leader").alias("lead")))
-    placed = stored(placed, "placed")
-    others = placed.select("band", F.col("text_no").alias("other"), F.col("own").alias("other_group"))
-    rest = (placed.where("own != lead").join(others, "band")
-            .where("own != other_group and other != leader and (text_no < other or other_group = lead)"))
-    rest = rest.select(F.least("text_no", "other").alias("a"), F.greatest("text_no", "other").alias("b")).distinct()
-    more = _checked(rest, sets)
+    circles = stored(led.join(group_of("text_no"), "text_no", "left").join(group_of("leader"), "leader", "left")
+                     .select(F.coalesce("leader_group", "leader").alias("circle"), "text_no",
+                             F.coalesce("text_no_group", "text_no").alias("own")).distinct(), "circles")
+    more = _links_across(circles, sets)
     if not more.isEmpty():
         groups = stored(connected_components(links.union(more)), "groups")
 

@@ -94,10 +94,8 @@ def _fill(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, at = TaskContext.get().partitionId() << 40, 0
-        for batch in batches:
+        for batch in (whole.slice(i, 1_000) for whole in batches for i in range(0, whole.num_rows, 1_000)):
             sizes = np.asarray(batch.column("n_ids"))
-            if not len(sizes):
-                continue
             ends = at + np.cumsum(sizes)
             begins = ends - sizes
             cuts = (ends - 1) // length - begins // length + 1

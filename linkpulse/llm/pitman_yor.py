@@ -28,9 +28,9 @@ from linkpulse.llm.text import pieces, word_hashes
 from linkpulse.llm.work import map_batches, stored
 
 #: Dishes that context restaurants tell apart, and previous words with a restaurant of their own.
-MENU, CONTEXTS = 1 << 14, 254
+MENU, CONTEXTS = 1 << 13, 126
 #: Words whose counts travel with the model.
-KNOWN = 500_000
+KNOWN = 400_000
 SWEEPS, BURN_IN = 12, 4
 #: Stands for the end of a text, as a word.
 END = np.int64(-1)
