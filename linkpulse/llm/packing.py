@@ -56,17 +56,17 @@ def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return key
 
 
-def projection(seed: int = 7) -> np.ndarray:
-    """Coordinates of each hashed token id: the same random signs in every task."""
-    return np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (_WIDTH, DIMENSIONS))
+def projection(n_ids: int, seed: int = 7) -> np.ndarray:
+    """Coordinates of each token id, by hash: the same random signs in every task."""
+    signs = np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (DIMENSIONS, _WIDTH))
+    slots = (np.arange(n_ids, dtype=np.uint64) * np.uint64(0x9E3779B1) >> np.uint64(7)) % np.uint64(_WIDTH)
+    return np.ascontiguousarray(signs[:, slots])
 
 
 def curve_keys(ids: np.ndarray, starts: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Hilbert key of each document's mean token direction."""
-    slots = (ids.astype(np.uint64) * np.uint64(0x9E3779B1) >> np.uint64(7)) % np.uint64(_WIDTH)
-    sums = np.stack([np.add.reduceat(signs[slots, d], starts[:-1], dtype=np.float64) for d in range(DIMENSIONS)], 1)
-    mean = sums / np.diff(starts)[:, None]
-    cells = (mean / _REACH + 1) / 2 * (1 << BITS)
+    sums = np.stack([np.add.reduceat(axis[ids], starts[:-1]) for axis in signs], 1)
+    cells = (sums / np.diff(starts)[:, None] / _REACH + 1) / 2 * (1 << BITS)
     return hilbert_key(np.clip(cells, 0, (1 << BITS) - 1).astype(np.int64))
 
 
@@ -74,8 +74,8 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id, curve key, number of ids and the ids (little-endian, 2 or 4 bytes each) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signs = projection()
         enc = encoder(tokenizer)
+        signs = projection(max(enc.tokenizer.get_vocab_size(), end_id + 1))
         kind = np.uint16 if enc.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else np.uint32
         for batch in batches:
             for a, b, ids, starts in enc.batches(batch.column(1)):

@@ -82,7 +82,7 @@ def measured(docs: DataFrame) -> DataFrame:
     })
     step = _place_recurring(step)
     stop = F.filter("_words", lambda w: F.lower(w).isin(STOP_WORDS))
-    return step.withColumn("measures", F.struct(
+    measures = F.struct(
         n.cast("long").alias("n_words"),
         F.length(F.translate("_text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         (F.length("_text") - F.length(F.translate("_text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -90,7 +90,9 @@ def measured(docs: DataFrame) -> DataFrame:
         F.size("_lines").cast("long").alias("n_lines"),
         _covered("_again").alias("n_repeat_words"),
         F.size(stop).cast("long").alias("n_stop_words"),
-    )).drop("_text", "_words", "_windows", "_lines", "_placed", "_again")
+    )
+    # A generator keeps later filters from being pushed into, and so repeating, the expressions above.
+    return step.select(*(c for c in docs.columns if c != "measures"), F.explode(F.array(measures)).alias("measures"))
 
 
 def ratios(m: Column) -> dict[str, Column]:

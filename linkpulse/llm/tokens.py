@@ -29,7 +29,7 @@ _PARTS_A_CALL = 24
 class TextEncoder:
     """Encodes Arrow string columns with one tokenizer file; strings of special tokens are ordinary text."""
 
-    def __init__(self, path: str, most_parts: int = 800_000):
+    def __init__(self, path: str, most_parts: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
