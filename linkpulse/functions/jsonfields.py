@@ -6,14 +6,23 @@ field is absent, 'VOID' for an explicit JSON null, else the variant type name
 ('STRING', 'BIGINT', 'DECIMAL(16,16)', 'DOUBLE', 'OBJECT<...>', ...).
 """
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, SparkSession, functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 
 
 def parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The JSON value that is the whole text, null if anything else is there.
+
+    The parser stops after the first value, so the text is parsed as the first
+    item of an array with a known second and last item. Of repeated field names,
+    the last one counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,7]")))
+    whole = (F.try_variant_get(items, "$[1]", "int") == 7) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def is_object(text: Column, parsed: Column) -> Column:

@@ -59,22 +59,35 @@ def hopping(ev: DataFrame, size_ms: int, advance_ms: int) -> DataFrame:
               .drop("_k"))
 
 
-def sliding_members(ev: DataFrame, diff_ms: int, anchors: DataFrame | None = None) -> DataFrame:
+def sliding_members(ev: DataFrame, diff_ms: int, open_grace_ms: int | None = None, least_downs: int = 0) -> DataFrame:
     """One row per (window, member) of the record-anchored sliding windows.
 
     The range condition is turned into an equi-join on (key, bucket) with
     buckets of width diff: a window [s, s + diff] touches buckets floor(s/diff)
     and floor(s/diff) + 1 only, so each candidate pair is produced once and
     the hot link is spread over its time buckets instead of one task.
-    `anchors` are the rows that anchor windows (default: all of ev).
+    With `open_grace_ms`, a record (with its stream time st_ms) anchors only
+    windows that were still open when it arrived. Windows that can't hold
+    `least_downs` DOWN records, judged by the counts of the buckets they touch,
+    are left out before records are paired with them.
     """
     if diff_ms <= 0:
         raise ValueError("time difference must be positive")
     d = F.lit(diff_ms)
-    src = ev if anchors is None else anchors
-    starts = (src.select("key", F.explode(F.array(F.greatest(F.col("t_ms") - d, F.lit(0).cast("long")),
-                                                  F.col("t_ms") + 1)).alias("window_start_ms"))
-                 .distinct())
+    begins = F.explode(F.array(F.greatest(F.col("t_ms") - d, F.lit(0).cast("long")), F.col("t_ms") + 1))
+    if open_grace_ms is None:
+        starts = ev.select("key", begins.alias("window_start_ms")).distinct()
+    else:
+        starts = (ev.select("key", "st_ms", begins.alias("window_start_ms"))
+                    .where(F.col("window_start_ms") + d + F.lit(open_grace_ms) >= F.col("st_ms"))
+                    .select("key", "window_start_ms").distinct())
+    if least_downs > 0:
+        bucket = F.floor(F.col("t_ms") / d).cast("long")
+        busy = (ev.where(folds.is_down(F.col("status"))).groupBy("key", bucket.alias("_at")).agg(F.count("*").alias("_n"))
+                  .select("key", "_n", F.explode(F.array(F.col("_at"), F.col("_at") - 1)).alias("_first"))
+                  .groupBy("key", "_first").agg(F.sum("_n").alias("_n")).where(F.col("_n") >= F.lit(least_downs)))
+        starts = (starts.withColumn("_first", F.floor(F.col("window_start_ms") / d).cast("long"))
+                        .join(busy, ["key", "_first"], "left_semi").drop("_first"))
     wins = starts.withColumn("_b", F.explode(F.array(F.floor(F.col("window_start_ms") / d).cast("long"),
                                                      F.floor(F.col("window_start_ms") / d).cast("long") + 1)))
     recs = ev.withColumn("_b", F.floor(F.col("t_ms") / d).cast("long"))
@@ -135,11 +148,9 @@ def closed(windows: DataFrame, grace_ms: int, st: "F.Column") -> DataFrame:
     return windows.where(F.col("window_end_ms") + F.lit(grace_ms) <= st)
 
 
-def stream_time(windows: DataFrame) -> "F.Column":
-    """Largest event time over folded windows, as a scalar subquery.
+def stream_time(ev: DataFrame) -> "F.Column":
+    """Largest event time of all records, as a scalar subquery.
 
-    Every valid record is a member of at least one window, so the maximum of
-    the windows' max_t is the largest t of all records; reading it from the
-    folded windows reuses their shuffle instead of scanning the input again.
+    It reads the records rather than folded windows, so the fold runs once.
     """
-    return windows.select(F.max("max_t")).scalar()
+    return ev.select(F.max("t_ms")).scalar()

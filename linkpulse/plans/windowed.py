@@ -16,32 +16,35 @@ from linkpulse.operators import windows as W
 GROUP = ["key", "window_start_ms", "window_end_ms"]
 
 
-def summaries(assigned: DataFrame, grace_ms: int = 0, final_only: bool = True) -> DataFrame:
-    """Summary columns per (key, window) of records already assigned to windows."""
+def summaries(ev: DataFrame, assigned: DataFrame, grace_ms: int = 0, final_only: bool = True) -> DataFrame:
+    """Summary columns per (key, window) of the records `ev`, assigned to windows in `assigned`."""
     folded = W.fold(assigned, GROUP)
     if final_only:
-        folded = W.closed(folded, grace_ms, W.stream_time(folded))
+        folded = W.closed(folded, grace_ms, W.stream_time(ev))
     return folded.select(*schemas.SUMMARY_COLUMNS)
 
 
 def tumbling_summary(ev: DataFrame, size_ms: int = 10_000, grace_ms: int = 0,
                      final_only: bool = True) -> DataFrame:
     """Per link and tumbling window: ups, downs, toggles, codes, last name and status."""
-    return summaries(W.tumbling(ev, size_ms), grace_ms, final_only)
+    return summaries(ev, W.tumbling(ev, size_ms), grace_ms, final_only)
 
 
 def hopping_summary(ev: DataFrame, size_ms: int = 10_000, advance_ms: int = 5_000,
                     grace_ms: int = 0, final_only: bool = True) -> DataFrame:
     """As tumbling_summary over overlapping windows starting every advance_ms."""
-    return summaries(W.hopping(ev, size_ms, advance_ms), grace_ms, final_only)
+    return summaries(ev, W.hopping(ev, size_ms, advance_ms), grace_ms, final_only)
 
 
 def sliding_monitor(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int = 0,
-                    final_only: bool = True) -> DataFrame:
-    """Every sliding window with its trailing DOWN streak, codes and last values."""
-    folded = W.fold(W.sliding_members(ev, diff_ms), GROUP, toggles=False)
+                    final_only: bool = True, least_downs: int = 0) -> DataFrame:
+    """Every sliding window with its trailing DOWN streak, codes and last values.
+
+    Windows that can't hold `least_downs` DOWN records may be missing.
+    """
+    folded = W.fold(W.sliding_members(ev, diff_ms, least_downs=least_downs), GROUP, toggles=False)
     if final_only:
-        folded = W.closed(folded, grace_ms, W.stream_time(folded))
+        folded = W.closed(folded, grace_ms, W.stream_time(ev))
     return folded.select("key", "window_start_ms", "window_end_ms", "name", "ip",
                          F.col("streak").alias("down_count"), "codes", "status")
 
@@ -49,7 +52,7 @@ def sliding_monitor(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int = 0,
 def sliding_alerts(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int = 0,
                    threshold: int = 20) -> DataFrame:
     """Closed sliding windows whose trailing DOWN streak is at least threshold."""
-    return sliding_monitor(ev, diff_ms, grace_ms).where(F.col("down_count") >= F.lit(threshold))
+    return sliding_monitor(ev, diff_ms, grace_ms, least_downs=threshold).where(F.col("down_count") >= F.lit(threshold))
 
 
 def flap_alerts(ev: DataFrame, size_ms: int = 60_000, grace_ms: int = 0, min_toggles: int = 5) -> DataFrame:
@@ -64,11 +67,10 @@ def flap_alerts(ev: DataFrame, size_ms: int = 60_000, grace_ms: int = 0, min_tog
 # Replays of the stream's lateness rule (operators.lateness).
 # ---------------------------------------------------------------------------
 
-def _replayed(assigned: DataFrame, grace_ms: int, group: list[str], closed_side: bool,
-              final_st: "F.Column | None" = None) -> DataFrame:
+def _replayed(ev: DataFrame, assigned: DataFrame, grace_ms: int, group: list[str], closed_side: bool) -> DataFrame:
     from linkpulse.operators import lateness as L
     folded = W.fold(L.counted(assigned, grace_ms), group)
-    st = final_st if final_st is not None else W.stream_time(folded)
+    st = W.stream_time(ev)
     end = F.col("window_end_ms") + F.lit(grace_ms)
     return folded.where(end <= st if closed_side else end > st)
 
@@ -83,7 +85,7 @@ def tumbling_summary_replay(ev: DataFrame, size_ms: int = 10_000, grace_ms: int
     """
     from linkpulse.operators import lateness as L
     assigned = W.tumbling(L.with_stream_time(ev), size_ms)
-    return _replayed(assigned, grace_ms, GROUP, not open_windows).select(*schemas.SUMMARY_COLUMNS)
+    return _replayed(ev, assigned, grace_ms, GROUP, not open_windows).select(*schemas.SUMMARY_COLUMNS)
 
 
 def hopping_summary_replay(ev: DataFrame, size_ms: int = 10_000, advance_ms: int = 5_000,
@@ -91,23 +93,23 @@ def hopping_summary_replay(ev: DataFrame, size_ms: int = 10_000, advance_ms: int
     """Hopping summaries with the lateness rule applied per (record, window)."""
     from linkpulse.operators import lateness as L
     assigned = W.hopping(L.with_stream_time(ev), size_ms, advance_ms)
-    return _replayed(assigned, grace_ms, GROUP, True).select(*schemas.SUMMARY_COLUMNS)
+    return _replayed(ev, assigned, grace_ms, GROUP, True).select(*schemas.SUMMARY_COLUMNS)
 
 
 def sliding_alerts_replay(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int = 0,
                           threshold: int = 20) -> DataFrame:
-    """Sliding alerts where a member counts only if its window was open on arrival.
+    """Sliding alerts where a record opens and joins only windows open on its arrival.
 
     Windows are inclusive of their end, so a window accepts records while
-    window_end_ms + grace >= ST(r); closed windows are emitted as in
-    sliding_alerts, against the largest t of all records.
+    window_end_ms + grace >= ST(r), and closes once the largest t of all records
+    has passed that.
     """
     from linkpulse.operators import lateness as L
     ev = L.with_stream_time(ev)
-    members = L.counted(W.sliding_members(ev, diff_ms), grace_ms, inclusive_end=True)
+    members = L.counted(W.sliding_members(ev, diff_ms, grace_ms, threshold), grace_ms, inclusive_end=True)
     folded = W.fold(members, GROUP, toggles=False)
     st = ev.select(F.max("t_ms")).scalar()
-    return (W.closed(folded, grace_ms, st)
+    return (W.closed(folded, grace_ms + 1, st)
             .select("key", "window_start_ms", "window_end_ms", "name", "ip",
                     F.col("streak").alias("down_count"), "codes", "status")
             .where(F.col("down_count") >= F.lit(threshold)))

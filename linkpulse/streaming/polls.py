@@ -1,11 +1,10 @@
 """The continuous reporter: the DOWN-and-recovery rule over the poll stream.
 
-Polls arrive in poller batches, out of time order, so a poll is judged only
-once the watermark (largest poll_ts seen minus `delay_ms`) has passed it;
-until then it waits in the pending state. Judged polls are compared with
-the link's last judged status (links start UP), kept ones are appended to
-the report sink and published as keyed JSON messages. At the end of a
-bounded input, flush() judges what is still pending, as a final watermark.
+Polls arrive in poller batches, out of time order. A DOWN poll is always
+reported, so it is published at once. Whether an UP poll is a recovery depends
+on the poll before it, which may arrive any time later; so recoveries are
+published by finish(), when the input is known to be complete up to some point.
+Published reports are never withdrawn or repeated.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from linkpulse.plans.polls import REPORT_COLUMNS, publish_messages
 from linkpulse.sources import polls as P
 from linkpulse.streaming.state import EpochSink, EpochState
 
-DEFAULT_DELAY_MS = 30 * 60 * 1000
+#: Final passes have numbers of their own, above those of all micro-batches.
+FINAL_PASS = 1_000_000_000
 
 
 def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,47 +31,19 @@ def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 class ReportRuleJob:
-    def __init__(self, spark: SparkSession, out_dir: str, delay_ms: int = DEFAULT_DELAY_MS):
-        self.spark, self.delay = spark, delay_ms
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
         self.reports = EpochSink(spark, os.path.join(out_dir, "reports"))
         self.messages = EpochSink(spark, os.path.join(out_dir, "messages"))
         self.rejects = EpochSink(spark, os.path.join(out_dir, "rejects"))
-        self.pending = EpochState(spark, os.path.join(out_dir, "pending"))
-        self.last = EpochState(spark, os.path.join(out_dir, "last"))
-        self.clock = EpochState(spark, os.path.join(out_dir, "clock"))
+        self.polls = EpochSink(spark, os.path.join(out_dir, "polls"))
+        self.passes = EpochState(spark, os.path.join(out_dir, "passes"))
         self.checkpoint = os.path.join(out_dir, "checkpoint")
-        self._epoch = -1
 
-    def _judge(self, epoch: int, polls: DataFrame, wm_us: int | None) -> None:
-        """Judges polls at or below the watermark (all when wm_us is None)."""
-        cols = [f.name for f in schemas.POLLS.fields]
-        old = self.pending.before(epoch)
-        allp = polls.select(*cols) if old is None else old.select(*cols).unionByName(polls.select(*cols))
-        allp = allp.persist()
-        due = F.lit(True) if wm_us is None else (F.unix_micros("poll_ts") <= F.lit(wm_us))
-        ready = P.as_poll_events(allp.where(due))
-        prev = with_previous(ready, ["link_name"], "ord", "slice", ["status"])
-        last = self.last.before(epoch)
-        if last is not None:
-            prev = prev.join(last.select("link_name", F.col("status").alias("_stored")), "link_name", "left")
-        else:
-            prev = prev.withColumn("_stored", F.lit(None).cast("string"))
-        before = F.when(F.col("has_prev"), F.col("prev_status")).otherwise(F.coalesce("_stored", F.lit("UP")))
-        judged = prev.withColumn("_before", before).persist()
-        kept = judged.where((F.col("status") == "DOWN") | ((F.col("status") == "UP") & (F.col("_before") == "DOWN")))
-        self.reports.put(epoch, kept.select(*REPORT_COLUMNS))
-        self.messages.put(epoch, publish_messages(kept.select(*REPORT_COLUMNS)))
-        newest = judged.groupBy("link_name").agg(F.max_by(F.struct("ord", "status"), F.col("ord")).alias("_l"))
-        newest = newest.select("link_name", F.col("_l.ord").alias("ord"), F.col("_l.status").alias("status"))
-        if last is not None:
-            newest = (last.unionByName(newest).groupBy("link_name")
-                          .agg(F.max_by(F.struct("ord", "status"), F.col("ord")).alias("_l"))
-                          .select("link_name", F.col("_l.ord").alias("ord"), F.col("_l.status").alias("status")))
-        self.last.put(epoch, newest)
-        rest = allp.where(~due) if wm_us is not None else allp.limit(0)
-        self.pending.put(epoch, rest)
-        judged.unpersist()
-        allp.unpersist()
+    def _publish(self, number: int, reports: DataFrame) -> None:
+        reports = reports.select(*REPORT_COLUMNS)
+        self.reports.put(number, reports)
+        self.messages.put(number, publish_messages(reports))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
         batch.persist()
@@ -81,20 +53,19 @@ class ReportRuleJob:
         self.rejects.put(epoch, tagged.where(F.col("reason").isNotNull())
                          .select("poll_id", "link_name", "poll_ts", "status", "reason"))
         usable = tagged.where(F.col("reason").isNull()).drop("reason")
-        clock = self.clock.before(epoch)
-        seen0 = clock.first()["seen"] if clock is not None else None
-        bmax = usable.agg(F.max(F.unix_micros("poll_ts"))).first()[0]
-        seen = max(v for v in (seen0, bmax, -(1 << 62)) if v is not None)
-        self._judge(epoch, usable, seen - self.delay * 1000)
-        self.clock.put(epoch, self.spark.createDataFrame([(seen,)], "seen long"))
+        self.polls.put(epoch, usable)
+        self._publish(epoch, P.as_poll_events(usable).where(F.col("status") == "DOWN"))
         batch.unpersist()
-        self._epoch = epoch
 
-    def flush(self) -> None:
-        """Judges every pending poll: the input has ended."""
-        epoch = max(self.pending.version(), self.last.version())
-        empty = self.spark.createDataFrame([], schemas.POLLS)
-        self._judge(epoch, empty, None)
+    def finish(self) -> None:
+        """Publishes the recoveries among all polls read so far; may run again after more polls."""
+        ready = P.as_poll_events(self.polls.read(schemas.POLLS))
+        judged = with_previous(ready, ["link_name"], "ord", "slice", ["status"])
+        recovered = judged.where((F.col("status") == "UP") & (F.col("prev_status") == "DOWN"))
+        number = self.passes.version() + 1
+        published = self.reports.read(before=FINAL_PASS + number).select("poll_id")
+        self._publish(FINAL_PASS + number, recovered.join(published, "poll_id", "left_anti"))
+        self.passes.write(self.spark.range(1), number)
 
     def start(self, source: str, max_files: int | None = None, available_now: bool = True):
         w = (poll_stream(self.spark, source, max_files).writeStream.queryName("outage_reports_stream")

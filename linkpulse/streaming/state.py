@@ -29,7 +29,8 @@ class EpochSink:
     def put(self, epoch: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"epoch={epoch:010d}"))
 
-    def read(self, schema=None) -> DataFrame:
+    def read(self, schema=None, before: int | None = None) -> DataFrame:
+        """All rows, or those of epochs below `before`."""
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,4 +39,4 @@ class EpochSink:
                 raise FileNotFoundError(self.path)
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.option("basePath", self.path).parquet(self.path)
-        return df.drop("epoch")
+        return (df if before is None else df.where(df["epoch"] < before)).drop("epoch")
