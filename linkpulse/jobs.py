@@ -26,7 +26,6 @@ from linkpulse.sources import polls as P
 from linkpulse.sources import reports as R
 
 DAY_MS = 86_400_000
-SPLIT_TS = "2026-03-02 12:00:00"
 
 
 def _p(base: str, table: str) -> str:
@@ -43,8 +42,10 @@ def link_events(spark: SparkSession, base: str) -> DataFrame:
 
 # --- ingest -----------------------------------------------------------------
 
-def link_decode(spark, base):
-    return R.decode(raw_reports(spark, base))
+def link_decode(spark, base, folder: str | None = None):
+    """Writes the decoded table and the quarantine to `folder` and returns the decoded table."""
+    decoded, _, _ = QL.ingest(raw_reports(spark, base), f"{folder or S.job_dir(spark, 'reports')}/records")
+    return decoded
 
 
 def link_rejects(spark, base):
@@ -55,12 +56,16 @@ def ingest_metrics(spark, base):
     return QL.ingest_metrics(raw_reports(spark, base))
 
 
+def ingest_quarantine_summary(spark, base):
+    return QL.quarantine_summary(raw_reports(spark, base))
+
+
 def retry_duplicates(spark, base):
     return QL.retry_duplicates(raw_reports(spark, base))
 
 
 def key_variants(spark, base):
-    return QL.key_variants(link_decode(spark, base))
+    return QL.key_variants(link_events(spark, base))
 
 
 def partition_disorder(spark, base):
@@ -131,8 +136,9 @@ def tumbling_update_stream(spark, base):
     return WD.tumbling_updates(link_events(spark, base), 10_000, 0)
 
 
-def late_record_audit(spark, base):
-    return WD.late_records(link_events(spark, base))
+def late_record_audit(spark, base, folder: str | None = None):
+    """Writes the dropped records beside the window results and returns them."""
+    return S.stored(WD.late_records(link_events(spark, base)), "late-records", folder)
 
 
 def tumbling_replay_per_partition(spark, base):
@@ -164,7 +170,7 @@ def max_down_streak_daily(spark, base):
 # --- approximate reports ----------------------------------------------------
 
 def ingest_delay_quantiles(spark, base):
-    return X.ingest_delay_quantiles(link_decode(spark, base))
+    return X.ingest_delay_quantiles(link_events(spark, base))
 
 
 def lateness_quantiles(spark, base):
@@ -172,11 +178,11 @@ def lateness_quantiles(spark, base):
 
 
 def distinct_links_hourly_approx(spark, base):
-    return X.distinct_links_hourly(link_decode(spark, base))
+    return X.distinct_links_hourly(link_events(spark, base))
 
 
 def hot_links_approx(spark, base):
-    return X.hot_links(link_decode(spark, base), 0.01)
+    return X.hot_links(link_events(spark, base), 0.01)
 
 
 # --- polls ------------------------------------------------------------------
@@ -193,8 +199,9 @@ def poll_rejects(spark, base):
     return P.poll_rejects(raw_polls(spark, base))
 
 
-def link_publish(spark, base):
-    return PL.link_publish(raw_polls(spark, base))
+def link_publish(spark, base, topics: str | None = None):
+    """Writes the messages to the link.status folder of `topics` and returns them."""
+    return S.stored(PL.link_publish(raw_polls(spark, base)), "link.status", topics)
 
 
 def poll_availability_hourly(spark, base):
@@ -207,23 +214,29 @@ def link_bias_estimate(spark, base):
 
 # --- wire formats -----------------------------------------------------------
 
-def summary_json_export(spark, base):
-    return A.summary_export(tumbling_summary(spark, base))
+def summary_json_export(spark, base, topics: str | None = None):
+    """Writes tumbling summaries to the link.tumbling folder of `topics` and returns them."""
+    return S.stored(A.summary_export(tumbling_summary(spark, base)), "link.tumbling", topics)
 
 
-def monitor_json_export(spark, base):
-    return A.monitor_export(sliding_alerts(spark, base))
+def monitor_json_export(spark, base, topics: str | None = None):
+    """Writes alerts to the link.sliding folder of `topics` and returns them."""
+    return S.stored(A.monitor_export(sliding_alerts(spark, base)), "link.sliding", topics)
 
 
 def raw_outputs(spark, base):
     return O.read_outputs(spark, _p(base, "window_outputs"))
 
 
-def summary_json_import(spark, base):
+def summary_json_import(spark, base, folder: str | None = None):
+    """Valid summary messages; bad ones are written to summary-rejects in `folder`."""
+    S.stored(O.quarantine(raw_outputs(spark, base), "summary"), "summary-rejects", folder)
     return O.summary_messages(raw_outputs(spark, base))
 
 
-def monitor_json_import(spark, base):
+def monitor_json_import(spark, base, folder: str | None = None):
+    """Valid alert messages; bad ones are written to alert-rejects in `folder`."""
+    S.stored(O.quarantine(raw_outputs(spark, base), "alert"), "alert-rejects", folder)
     return O.alert_messages(raw_outputs(spark, base))
 
 
@@ -247,41 +260,35 @@ def events_sliding_daily(spark, base):
 
 # --- merged tables ----------------------------------------------------------
 
+def _halves(df: DataFrame, ts: str) -> list[DataFrame]:
+    """The rows up to the middle of their time range, and those after it."""
+    low, high = df.agg(F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
+    middle = F.timestamp_micros(F.lit(((low or 0) + (high or 0)) // 2))
+    return [df.where(F.col(ts) <= middle), df.where(F.col(ts) > middle)]
+
+
 def link_status_upsert(spark, base, table_dir: str | None = None):
-    """Merges the report topic into a status table in two arrival-ordered
-    batches (split at noon ingest time), merges the whole input once more,
-    which changes nothing, and returns the table."""
-    table = T.StatusTable(spark, table_dir or S.job_dir(spark, "link-status"))
-    ev = link_events(spark, base)
-    split = F.lit(SPLIT_TS).cast("timestamp")
-    table.merge(ev.where(F.col("ingest_ts") < split))
-    table.merge(ev.where(F.col("ingest_ts") >= split))
-    table.merge(ev)
-    return table.read()
+    """Merges the report topic into a status table, in two batches of arrivals."""
+    table = T.status_table(spark, table_dir or S.job_dir(spark, "link-status"))
+    for batch in _halves(S.stored(link_events(spark, base), "events"), "ingest_ts"):
+        table.merge(batch)
+    return table.read().select(*T.STATUS_COLUMNS)
 
 
 def window_results_upsert(spark, base, table_dir: str | None = None):
-    """Merges tumbling results delivered at least once (two overlapping
-    deliveries, as after a restart) into a results table keyed by link and
-    window start, and returns the table."""
+    """Merges tumbling results, delivered in two batches, into a results table
+    keyed by link and window start."""
     table = T.VersionedTable(spark, table_dir or S.job_dir(spark, "window-results"))
-    rows = tumbling_summary_replay(spark, base)
-    cut = F.lit(SPLIT_TS).cast("timestamp")
-    end_ts = F.timestamp_millis("window_end_ms")
-    for part in (rows.where(end_ts < cut + F.expr("INTERVAL 1 HOUR")), rows.where(end_ts >= cut), rows):
-        table.write(T.merge_window_results(table.read(), part))
+    rows = S.stored(tumbling_summary_replay(spark, base).withColumn("_end", F.timestamp_millis("window_end_ms")),
+                    "delivered")
+    for batch in _halves(rows, "_end"):
+        table.write(T.merge_window_results(table.read(), batch.drop("_end")))
     return table.read()
 
 
 def alert_state_upsert(spark, base, table_dir: str | None = None):
-    """Merges valid alert messages into the latest-alert table in two batches
-    and once more in full, and returns the table."""
-    root = table_dir or S.job_dir(spark, "alert-state")
-    state = T.VersionedTable(spark, os.path.join(root, "state"))
-    ledger = T.VersionedTable(spark, os.path.join(root, "ledger"))
-    msgs = monitor_json_import(spark, base)
-    for part in (msgs.where(F.col("log_partition") % 2 == 1), msgs.where(F.col("log_partition") % 2 == 0), msgs):
-        nxt, led = T.merge_latest_alerts(state.read(), ledger.read(), part)
-        v = state.write(nxt)
-        ledger.write(led, v)
-    return state.read().select("key", "event_ts", "name", "ip", "down_count", "codes", "status", "alerts")
+    """Merges valid alert messages into the latest-alert table, in two batches."""
+    table = T.alert_table(spark, table_dir or S.job_dir(spark, "alert-state"))
+    for batch in _halves(S.stored(O.alert_messages(raw_outputs(spark, base)), "alerts"), "event_ts"):
+        table.merge(batch)
+    return table.read().select("key", "event_ts", "name", "ip", "down_count", "codes", "status", "alerts")

@@ -1,0 +1,30 @@
+"""Which numbered records have been taken in, at one bit per number.
+
+A table of marks has one row per log and block of 32,768 numbers, with a bitmap
+of those seen. Blocks that were read in full compress to almost nothing, records
+may come in any order, and a busy log is spread over its blocks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+
+def with_marks(marks: DataFrame | None, records: DataFrame, log: list[str], number: str = "log_offset") -> DataFrame:
+    """`marks` with those of `records` added; `log` names the columns inside which numbers are unique."""
+    new = (records.groupBy(*log, F.bitmap_bucket_number(number).alias("block"))
+                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")))
+    if marks is None:
+        return new
+    return marks.unionByName(new).groupBy(*log, "block").agg(F.bitmap_or_agg("bits").alias("bits"))
+
+
+def unseen(records: DataFrame, marks: DataFrame | None, log: list[str], number: str = "log_offset") -> DataFrame:
+    """The records without a mark."""
+    if marks is None:
+        return records
+    place = F.bitmap_bit_position(number)
+    byte = F.substring(F.col("bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (place % 8).cast("int"))
+    return (records.withColumn("block", F.bitmap_bucket_number(number)).join(marks, [*log, "block"], "left")
+                   .where(F.col("bits").isNull() | (marked == 0)).select(*records.columns))

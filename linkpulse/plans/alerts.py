@@ -1,5 +1,5 @@
 """Jobs over alerts and summaries: incidents, flapping ranks, threshold tuning,
-wire-format export and the latest-alert table."""
+and wire-format export."""
 
 from __future__ import annotations
 
@@ -68,13 +68,3 @@ def monitor_export(alerts: DataFrame) -> DataFrame:
     return alerts.select("key", "window_start_ms", "window_end_ms",
                          monitor_value(F.col("name"), F.col("ip"), F.col("down_count"), F.col("codes"),
                                        F.col("status")).alias("value"))
-
-
-def latest_alerts(messages: DataFrame) -> DataFrame:
-    """Each key's latest alert by (event_ts, log_partition, log_offset) and its alert count."""
-    m = messages.where(F.col("key").isNotNull())
-    o = F.struct("event_ts", "log_partition", "log_offset")
-    return (m.groupBy("key").agg(
-        F.max_by(F.struct("event_ts", "name", "ip", "down_count", "codes", "status"), o).alias("_l"),
-        F.count("*").alias("alerts"))
-        .select("key", "_l.*", "alerts"))

@@ -26,6 +26,25 @@ def observe_ingest(records: DataFrame, name: str = "ingest") -> tuple[DataFrame,
     return tapped, obs
 
 
+def ingest(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
+    """Decodes the topic in one pass and writes it to `folder`, refused records apart.
+
+    Returns the decoded table, the quarantine and the delivery metrics.
+    """
+    tapped, metrics = observe_ingest(R.split_records(R.distinct_records(raw)))
+    tapped = tapped.withColumn("refused", F.col("reason").isNotNull())
+    tapped.write.partitionBy("refused").parquet(folder)
+    records = raw.sparkSession.read.schema(tapped.schema).parquet(folder)
+    return (R.decoded_columns(records.where(~F.col("refused"))), R.reject_columns(records.where("refused")), metrics.get)
+
+
+def quarantine_summary(raw: DataFrame) -> DataFrame:
+    """Refused records per UTC hour of ingest and first reason that applies."""
+    hour = F.timestamp_millis(F.floor(F.unix_millis("ingest_ts") / 3_600_000) * 3_600_000)
+    return (R.split_records(R.distinct_records(raw)).where(F.col("reason").isNotNull())
+             .groupBy(hour.alias("hour_start"), "reason").agg(F.count("*").alias("records")))
+
+
 def ingest_metrics(raw: DataFrame) -> DataFrame:
     """Per log partition: rows read, distinct records, repeats, valid and rejected
     records, offset and ingest-time ranges and the largest valid event time."""

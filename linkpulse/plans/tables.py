@@ -2,17 +2,20 @@
 
 Each table is a folder of parquet versions (v000001, v000002, ...); a merge
 reads the newest complete version, computes the next one with DataFrame
-operations and writes it as a new folder, so a failed merge leaves the
-previous version intact and a re-run recomputes the same version.
+operations and writes it as a new folder. A merged table and the marks of the
+records in it make up one version, which counts once both are written: a merge
+that fails between the two leaves the version before it in force, and repeating
+the merge writes the same version again.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from linkpulse.functions.folds import is_down
+from linkpulse.operators.offsets import unseen, with_marks
 from linkpulse.plans.history import current_status
 
 STATUS_COLUMNS = ["key", "name", "ip", "status", "code", "ts", "log_partition", "log_offset",
@@ -20,10 +23,15 @@ STATUS_COLUMNS = ["key", "name", "ip", "status", "code", "ts", "log_partition",
 
 
 class VersionedTable:
-    """A parquet table stored as numbered immutable versions under one folder."""
+    """A parquet table stored as numbered immutable versions under one folder.
+
+    Of the versions that this object wrote, the newest two are kept: a repeated
+    step needs at most the one before the last.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._written: list[int] = []
 
     def _versions(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
@@ -47,13 +55,21 @@ class VersionedTable:
         v = self.version() if version is None else version
         if v == 0:
             return None
-        return self.spark.read.parquet(os.path.join(self.path, f"v{v:06d}"))
+        return self.spark.read.parquet(self._folder(v))
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         v = self.version() + 1 if version is None else version
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"v{v:06d}"))
+        df.write.mode("overwrite").parquet(self._folder(v))
+        self._written = sorted({*self._written, v})
+        for old in self._written[:-2]:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder(old))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._written = self._written[-2:]
         return v
 
+    def _folder(self, version: int) -> str:
+        return os.path.join(self.path, f"v{version:06d}")
+
 
 def merge_status(current: DataFrame | None, new_events: DataFrame) -> DataFrame:
     """Next status table: per key the later of the stored and the new last record,
@@ -70,37 +86,42 @@ def merge_status(current: DataFrame | None, new_events: DataFrame) -> DataFrame:
         .select("key", "_l.*", "reports", "downs", "last_ord"))
 
 
-class StatusTable:
-    """Current status per link, merged from batches of decoded link events.
+class MergedTable:
+    """A keyed table into which each numbered record is merged once, in any order and any batches.
 
-    Which records were merged is tracked as the committed offset per log
-    partition (a table with one row per partition): a record is new when its
-    offset is above its partition's committed offset. Offsets rise with
-    arrival inside a partition, so batches cut from the topic in arrival
-    order merge exactly once, and merging a batch again changes nothing.
+    `update` takes the table (None at first) and new records, and returns the next
+    table. `log` names the columns inside which log_offset is unique.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, os.path.join(path, "status"))
-        self.offsets = VersionedTable(spark, os.path.join(path, "offsets"))
-
-    def merge(self, events: DataFrame) -> None:
-        committed = self.offsets.read()
-        new = events
-        if committed is not None:
-            new = (events.join(F.broadcast(committed), "log_partition", "left")
-                         .where(F.col("committed").isNull() | (F.col("log_offset") > F.col("committed")))
-                         .drop("committed"))
-        nxt = merge_status(self.table.read(), new)
-        version = self.table.write(nxt)
-        offs = new.groupBy("log_partition").agg(F.max("log_offset").alias("committed"))
-        if committed is not None:
-            offs = (committed.unionByName(offs).groupBy("log_partition")
-                             .agg(F.max("committed").alias("committed")))
-        self.offsets.write(offs, version)
-
-    def read(self) -> DataFrame:
-        return self.table.read().select(*STATUS_COLUMNS)
+    def __init__(self, spark: SparkSession, path: str, log: list[str],
+                 update: Callable[[DataFrame | None, DataFrame], DataFrame]):
+        self.log, self.update = log, update
+        self.marks = VersionedTable(spark, os.path.join(path, "marks"))
+        self.table = VersionedTable(spark, os.path.join(path, "table"))
+
+    def version(self) -> int:
+        """The newest version of which both parts are complete."""
+        return max(set(self.marks._versions()) & set(self.table._versions()), default=0)
+
+    def merge(self, records: DataFrame) -> None:
+        """Merges the records not merged before; `records` holds each at most once."""
+        version = self.version()
+        marks = self.marks.read(version)
+        self.marks.write(with_marks(marks, records, self.log), version + 1)
+        self.table.write(self.update(self.table.read(version), unseen(records, marks, self.log)), version + 1)
+
+    def read(self) -> DataFrame | None:
+        return self.table.read(self.version())
+
+
+def status_table(spark: SparkSession, path: str) -> MergedTable:
+    """Current status per link, merged from batches of decoded link events."""
+    return MergedTable(spark, path, ["log_partition"], merge_status)
+
+
+def alert_table(spark: SparkSession, path: str) -> MergedTable:
+    """Latest alert per link, merged from batches of alert messages."""
+    return MergedTable(spark, path, ["topic", "log_partition"], merge_latest_alerts)
 
 
 def merge_window_results(current: DataFrame | None, delivered: DataFrame,
@@ -113,32 +134,13 @@ def merge_window_results(current: DataFrame | None, delivered: DataFrame,
     return current.join(fresh.select(*keys), list(keys), "left_anti").unionByName(fresh)
 
 
-def merge_latest_alerts(current: DataFrame | None, ledger: DataFrame | None,
-                        messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Next latest-alert table and message ledger.
-
-    The ledger holds the coordinates of every merged message, so a message
-    merged again, in any batch or order, is skipped and counts once.
-    """
-    coords = ["topic", "log_partition", "log_offset"]
-    m = messages.where(F.col("key").isNotNull()).dropDuplicates(coords)
-    if ledger is not None:
-        m = m.join(ledger, coords, "left_anti")
-    o = F.struct("event_ts", "log_partition", "log_offset")
-    fresh = m.groupBy("key").agg(
-        F.max_by(F.struct("event_ts", "log_partition", "log_offset", "name", "ip", "down_count",
-                          "codes", "status"), o).alias("_l"),
-        F.count("*").alias("alerts")).select("key", "_l.*", "alerts")
-    new_ledger = m.select(*coords) if ledger is None else ledger.unionByName(m.select(*coords))
+def merge_latest_alerts(current: DataFrame | None, messages: DataFrame) -> DataFrame:
+    """Next latest-alert table; `messages` must hold only messages not merged before."""
+    values = ["event_ts", "log_partition", "log_offset", "name", "ip", "down_count", "codes", "status"]
+    latest = F.max_by(F.struct(*values), F.struct(*values[:3])).alias("_l")
+    fresh = (messages.where(F.col("key").isNotNull()).groupBy("key")
+             .agg(latest, F.count("*").alias("alerts")).select("key", "_l.*", "alerts"))
     if current is None:
-        return fresh, new_ledger
-    both = current.unionByName(fresh)
-    merged = (both.groupBy("key").agg(
-        F.max_by(F.struct("event_ts", "log_partition", "log_offset", "name", "ip", "down_count",
-                          "codes", "status"), o).alias("_l"),
-        F.sum("alerts").cast("long").alias("alerts")).select("key", "_l.*", "alerts"))
-    return merged, new_ledger
-
-
-def downs(col: str = "status"):
-    return is_down(F.col(col))
+        return fresh
+    return (current.unionByName(fresh).groupBy("key").agg(latest, F.sum("alerts").cast("long").alias("alerts"))
+            .select("key", "_l.*", "alerts"))

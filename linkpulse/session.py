@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,3 +54,10 @@ def job_dir(spark: SparkSession, name: str) -> str:
         return f"{root}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """`df` written once, to `folder`/`name` or a new shared folder, and read back."""
+    path = f"{folder}/{name}" if folder else f"{job_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,9 +19,6 @@ from linkpulse.operators.windows import once
 
 EPOCH = "1970-01-01 00:00:00"
 
-# Quarantine reasons, in the order they are tested.
-REJECT_REASONS = ["null_payload", "bad_json", "bad_status", "null_key", "bad_time"]
-
 # Width of an arrival slice: order-aware jobs split each key's history into
 # slices of this many microseconds of ingest time, so a hot link never lands
 # in one task. See operators.ordered.
@@ -97,6 +94,17 @@ def split_records(records: DataFrame) -> DataFrame:
                     "payload", F.col("_reason").alias("reason"), *_decoded_cols()))
 
 
+def decoded_columns(valid: DataFrame) -> DataFrame:
+    """Valid rows of split_records as decoded link records."""
+    return valid.select(F.col("msg_key").alias("key"), F.col("event_ts").alias("ts"), "ingest_ts", "log_partition",
+                        "log_offset", "name", "ip", "code", "status", "bias")
+
+
+def reject_columns(refused: DataFrame) -> DataFrame:
+    """Refused rows of split_records as quarantine records."""
+    return refused.select("log_partition", "log_offset", "msg_key", "event_ts", "payload", "reason")
+
+
 def decode(raw: DataFrame) -> DataFrame:
     """link_decode: valid, deduplicated, typed link records."""
     return decode_records(distinct_records(raw))

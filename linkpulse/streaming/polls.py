@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from linkpulse import schemas
+from linkpulse.operators.offsets import unseen, with_marks
 from linkpulse.operators.ordered import with_previous
 from linkpulse.plans.polls import REPORT_COLUMNS, publish_messages
 from linkpulse.sources import polls as P
@@ -27,7 +28,7 @@ def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(schemas.POLLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source).dropDuplicates(["poll_id"])
+    return reader.parquet(source)
 
 
 class ReportRuleJob:
@@ -37,6 +38,7 @@ class ReportRuleJob:
         self.messages = EpochSink(spark, os.path.join(out_dir, "messages"))
         self.rejects = EpochSink(spark, os.path.join(out_dir, "rejects"))
         self.polls = EpochSink(spark, os.path.join(out_dir, "polls"))
+        self.seen = EpochState(spark, os.path.join(out_dir, "seen"))
         self.passes = EpochState(spark, os.path.join(out_dir, "passes"))
         self.checkpoint = os.path.join(out_dir, "checkpoint")
 
@@ -46,7 +48,9 @@ class ReportRuleJob:
         self.messages.put(number, publish_messages(reports))
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        batch.persist()
+        seen = self.seen.before(epoch)
+        batch = unseen(batch.dropDuplicates(["poll_id"]), seen, [], "poll_id").persist()
+        self.seen.put(epoch, with_marks(seen, batch, [], "poll_id"))
         reason = (F.when(F.col("poll_ts").isNull(), F.lit("null_time"))
                    .when(~F.coalesce(F.col("status").isin("UP", "DOWN"), F.lit(False)), F.lit("bad_status")))
         tagged = batch.withColumn("reason", reason)

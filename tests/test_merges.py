@@ -1,0 +1,57 @@
+"""Merged tables take each record once, whatever the batches, their order or a failure between writes."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from linkpulse.operators.offsets import unseen, with_marks
+from linkpulse.plans import tables as T
+from linkpulse.session import job_dir
+
+
+def events(spark):
+    rows = [("a", i, "DOWN" if i % 3 else "UP") if i % 2 else ("b", i, "UP") for i in range(12)]
+    return spark.createDataFrame(rows, "key string, log_offset long, status string").select(
+        "key", F.lit("n").alias("name"), F.lit("ip").alias("ip"), "status", F.lit("c").alias("code"),
+        F.timestamp_millis("log_offset").alias("ts"), F.lit(0).alias("log_partition"), "log_offset",
+        F.struct("log_offset").alias("ord"))
+
+
+def test_marks_tell_seen_numbers_from_others(spark):
+    numbers = [0, 1, 7, 8, 9, 32767, 32768, 32769, 65536, 10**12]
+    rows = spark.createDataFrame([(p, n) for p in (0, 1) for n in numbers], "log_partition int, log_offset long")
+    some = rows.where("log_offset % 2 = 0 and log_partition = 0")
+    marks = with_marks(with_marks(None, some.where("log_offset < 9"), ["log_partition"]), some, ["log_partition"])
+    left = {tuple(r) for r in unseen(rows, marks, ["log_partition"]).collect()}
+    assert left == {(p, n) for p in (0, 1) for n in numbers if p or n % 2}
+
+
+@pytest.mark.parametrize("order", [["log_offset < 5", "log_offset >= 5"], ["log_offset >= 5", "log_offset < 5", "true"]])
+def test_batches_merge_in_any_order(spark, order):
+    table = T.status_table(spark, job_dir(spark, "merge"))
+    for part in order:
+        table.merge(events(spark).where(part))
+    got = {tuple(r) for r in table.read().select("key", "status", "log_offset", "reports", "downs").collect()}
+    assert got == {("a", "DOWN", 11, 6, 4), ("b", "UP", 10, 6, 0)}
+
+
+def test_merge_repeated_after_failure_counts_once(spark, monkeypatch):
+    table = T.status_table(spark, job_dir(spark, "merge"))
+    table.merge(events(spark).where("log_offset < 5"))
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as m:
+        m.setattr(table.table, "write", fail)
+        with pytest.raises(OSError):
+            table.merge(events(spark))
+    assert table.read().agg(F.sum("reports")).first()[0] == 5
+    table.merge(events(spark))
+    assert table.read().agg(F.sum("reports")).first()[0] == 12
+
+
+def test_only_two_versions_are_kept(spark):
+    table = T.status_table(spark, job_dir(spark, "merge"))
+    for i in range(4):
+        table.merge(events(spark).where(F.col("log_offset") % 4 == i))
+    assert table.table._versions() == table.marks._versions() == [3, 4]
