@@ -9,6 +9,7 @@ by 5 s; sliding 30 s, grace 0, threshold 20.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -141,6 +142,19 @@ def late_record_audit(spark, base, folder: str | None = None):
     return S.stored(WD.late_records(link_events(spark, base)), "late-records", folder)
 
 
+def ordered_fold(spark, base):
+    return WD.status_trails(link_events(spark, base))
+
+
+def late_record_corrections(spark, base, table_dir: str | None = None):
+    """Merges the corrections into the continuous job's results table and returns them."""
+    table = T.VersionedTable(spark, table_dir or S.job_dir(spark, "window-results"))
+    table.write(tumbling_summary_replay(spark, base))
+    fixes = S.stored(WD.late_record_corrections(link_events(spark, base)), "corrections")
+    table.write(T.merge_window_results(table.read(), fixes.drop("correction", "late_records")))
+    return fixes
+
+
 def tumbling_replay_per_partition(spark, base):
     return WD.tumbling_replay_per_partition(link_events(spark, base), 10_000, 0)
 
@@ -258,6 +272,21 @@ def events_sliding_daily(spark, base):
     return WD.sliding_alerts(_events(spark, base), DAY_MS, 0, 2)
 
 
+def poll_to_alert_topics(spark, base, topics: str | None = None):
+    """Polls to alerts: writes reports to link.status, reads them back and writes what
+    the three window jobs make of them to their topics. Links are polled once a
+    minute, so windows are 60 times as long as for reports sent every second."""
+    topics = topics or S.job_dir(spark, "topics")
+    S.stored(poll_rejects(spark, base), "poll-rejects", topics)
+    kept = S.stored(outage_reports(spark, base), "kept-polls", topics)
+    ev = R.as_link_events(R.decode(S.stored(PL.status_topic(kept), "link.status", topics)), 3_600_000_000)
+    results = {"link.tumbling": A.summary_export(WD.tumbling_summary(ev, 600_000)),
+               "link.hopping": A.summary_export(WD.hopping_summary(ev, 600_000, 300_000)),
+               "link.sliding": A.monitor_export(WD.sliding_alerts(ev, 1_800_000, 0, 20))}
+    return reduce(DataFrame.unionByName, [S.stored(rows, topic, topics).select(F.lit(topic).alias("topic"), "*")
+                                          for topic, rows in results.items()])
+
+
 # --- merged tables ----------------------------------------------------------
 
 def _halves(df: DataFrame, ts: str) -> list[DataFrame]:

@@ -30,6 +30,14 @@ def publish_messages(kept: DataFrame) -> DataFrame:
                                       F.col("status"), F.col("bias")).alias("payload"))
 
 
+def status_topic(kept: DataFrame) -> DataFrame:
+    """Kept polls as records of the link.status topic, arriving by (poll_ts, poll_id)."""
+    message = publish_messages(kept).join(kept.select("poll_id", "poll_ts"), "poll_id")
+    return message.select(F.lit("link.status").alias("topic"), F.lit(0).alias("log_partition"),
+                          F.col("poll_id").alias("log_offset"), "event_ts", F.col("poll_ts").alias("ingest_ts"),
+                          "msg_key", "payload")
+
+
 def link_publish(raw: DataFrame) -> DataFrame:
     return publish_messages(outage_reports(raw))
 

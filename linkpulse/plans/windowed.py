@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from linkpulse import schemas
 from linkpulse.operators import windows as W
+from linkpulse.operators.folding import ordered_fold
 
 GROUP = ["key", "window_start_ms", "window_end_ms"]
 
@@ -151,6 +152,35 @@ def late_records(ev: DataFrame, tumbling_ms: int = 10_000, hopping_ms: int = 10_
     return tum.select(*cols).unionByName(hop.select(*cols))
 
 
+def late_record_corrections(ev: DataFrame, size_ms: int = 10_000, grace_ms: int = 0) -> DataFrame:
+    """Tumbling summaries, all records counted, of the closed windows that dropped late ones.
+
+    `correction` is "added" where every record came late, so that the continuous
+    job emitted no such window, else "changed".
+    """
+    from linkpulse.operators import lateness as L
+    late = (L.dropped(W.tumbling(L.with_stream_time(ev), size_ms), grace_ms)
+            .groupBy(*GROUP).agg(F.count("*").alias("late_records")))
+    kind = F.when(F.col("up_count") + F.col("down_count") == F.col("late_records"), "added").otherwise("changed")
+    return (tumbling_summary(ev, size_ms, grace_ms).join(late, GROUP)
+            .select(*schemas.SUMMARY_COLUMNS, kind.alias("correction"), "late_records"))
+
+
+def status_trails(ev: DataFrame, size_ms: int = 10_000, grace_ms: int = 0) -> DataFrame:
+    """Per closed tumbling window, two folds: the trail of status changes (D for
+    DOWN, U for others), and a pressure that rises with each DOWN and falls, never
+    below 0, with each other record."""
+    def trail(value, record):
+        letter = "D" if record[0] == "DOWN" else "U"
+        return value if value.endswith(letter) else value + letter
+
+    def pressure(value, record):
+        return value + 1 if record[0] == "DOWN" else max(value - 1, 0)
+
+    members = W.closed(W.tumbling(ev, size_ms), grace_ms, W.stream_time(ev))
+    return ordered_fold(members, GROUP, ["status"], {"trail": ("", trail, "string"), "pressure": (0, pressure, "long")})
+
+
 def tumbling_replay_per_partition(ev: DataFrame, size_ms: int = 10_000, grace_ms: int = 0,
                                   offset_slice: int = 1 << 16) -> DataFrame:
     """Tumbling replay with one stream time per log partition, in offset order.
