@@ -87,6 +87,10 @@ def hopping_summary(spark, base):
     return WD.hopping_summary(link_events(spark, base), 10_000, 5_000, 0)
 
 
+def session_summary(spark, base):
+    return WD.session_summary(link_events(spark, base), 10_000)
+
+
 def sliding_monitor_all(spark, base):
     return WD.sliding_monitor(link_events(spark, base), 30_000, 0)
 
@@ -177,6 +181,10 @@ def hourly_downtime(spark, base):
     return H.hourly_downtime(outage_episodes(spark, base))
 
 
+def concurrent_outages_hourly(spark, base):
+    return H.concurrent_outages_hourly(outage_episodes(spark, base))
+
+
 def max_down_streak_daily(spark, base):
     return H.max_down_streak_daily(link_events(spark, base))
 

@@ -8,6 +8,7 @@ status, code, name, ip (plus any pass-through columns).
 - sliding:  record-anchored, both bounds inclusive: each record at t anchors
   [max(t - diff, 0), that + diff] and [t + 1, t + 1 + diff]; equal windows
   count once; members are the key's records whose t lies inside.
+- session:  a key's records without a silence of more than `gap` between them
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from linkpulse.functions import folds
+from linkpulse.operators.ordered import with_previous, with_running
+
+#: A key's records are put in order of event time in slices of so many milliseconds.
+_SESSION_SLICE_MS = 60_000
 
 
 def once(df: DataFrame, *cols) -> DataFrame:
@@ -98,6 +103,19 @@ def sliding_members(ev: DataFrame, diff_ms: int, open_grace_ms: int | None = Non
                   .drop("_b"))
 
 
+def sessions(ev: DataFrame, gap_ms: int) -> DataFrame:
+    """One row per record, with the start of its session: the largest event time,
+    up to its own, that follows more than `gap_ms` of silence of its key."""
+    if gap_ms <= 0:
+        raise ValueError("gap must be positive")
+    t = F.col("t_ms")
+    ev = ev.withColumns({"_order": F.struct("t_ms", "ord"), "_part": F.floor(t / F.lit(_SESSION_SLICE_MS)).cast("long")})
+    ev = with_previous(ev, ["key"], "_order", "_part", ["t_ms"])
+    first = F.when(F.col("prev_t_ms").isNull() | (t - F.col("prev_t_ms") > F.lit(gap_ms)), t)
+    return (with_running(ev, ["key"], "_order", "_part", first, "window_start_ms", how="max")
+            .drop("_order", "_part", "prev_t_ms", "has_prev"))
+
+
 def fold_segments(members: DataFrame, group_cols: list[str], toggles: bool = True) -> DataFrame:
     """Ordered fold of members per group into one `seg` struct, in two levels
     (see functions.folds). Segments of the same group can be folded again,

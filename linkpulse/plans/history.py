@@ -63,12 +63,12 @@ def link_mttr(episodes: DataFrame) -> DataFrame:
         F.avg(repair).alias("mttr_ms"), F.max(repair).alias("max_repair_ms")))
 
 
-def hourly_downtime(episodes: DataFrame) -> DataFrame:
-    """Per link and UTC hour, milliseconds covered by the union of down intervals.
+def _down_parts(episodes: DataFrame) -> DataFrame:
+    """Disjoint parts [from_ms, to_ms) of each link's down time: key, hour, from_ms, to_ms.
 
     Intervals [start_ts, recovery_ts) are cut at hour boundaries first, so the
-    union is taken inside each (link, hour): sum of end - max(start, largest
-    earlier end) over pieces sorted by start.
+    union is taken inside each (link, hour): of each piece, sorted by start, the
+    part after the largest earlier end stays.
     """
     s, e = F.unix_millis("start_ts"), F.unix_millis("recovery_ts")
     iv = (episodes.where(F.col("recovery_ts") > F.col("start_ts"))
@@ -78,16 +78,36 @@ def hourly_downtime(episodes: DataFrame) -> DataFrame:
                                                           F.floor((F.col("e") - 1) / h).cast("long"))))
                 .select("key", "hour",
                         F.greatest(F.col("s"), F.col("hour") * h).alias("ps"),
-                        F.least(F.col("e"), (F.col("hour") + 1) * h).alias("pe")))
-    w = (Window.partitionBy("key", "hour").orderBy("ps", "pe")
+                        F.least(F.col("e"), (F.col("hour") + 1) * h).alias("to_ms")))
+    w = (Window.partitionBy("key", "hour").orderBy("ps", "to_ms")
          .rowsBetween(Window.unboundedPreceding, -1))
-    covered = pieces.withColumn("_m", F.max("pe").over(w)).withColumn(
-        "_len", F.greatest(F.lit(0).cast("long"),
-                           F.col("pe") - F.greatest(F.col("ps"), F.coalesce(F.col("_m"), F.col("ps")))))
-    return (covered.groupBy("key", "hour").agg(F.sum("_len").alias("down_ms"))
-                   .where(F.col("down_ms") > 0)
-                   .select("key", F.timestamp_millis(F.col("hour") * h).alias("hour_start"),
-                           F.col("down_ms").cast("long").alias("down_ms")))
+    return (pieces.withColumn("from_ms", F.greatest("ps", F.max("to_ms").over(w)))
+                  .where(F.col("to_ms") > F.col("from_ms")).select("key", "hour", "from_ms", "to_ms"))
+
+
+def hourly_downtime(episodes: DataFrame) -> DataFrame:
+    """Per link and UTC hour, milliseconds covered by the union of down intervals."""
+    return (_down_parts(episodes).groupBy("key", "hour").agg(F.sum(F.col("to_ms") - F.col("from_ms")).alias("down_ms"))
+                   .select("key", F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start"), "down_ms"))
+
+
+def concurrent_outages_hourly(episodes: DataFrame) -> DataFrame:
+    """Per UTC hour: links down at some time, the most down at once, and since when.
+
+    Every start and end of down time changes the number of links down. Changes at
+    one instant are added up first, so a recovery and a failure then don't overlap.
+    """
+    parts = _down_parts(episodes)
+    links = parts.groupBy("hour").agg(F.count_distinct("key").alias("links_down"))
+    change = F.inline(F.array(F.struct(F.col("from_ms").alias("at"), F.lit(1).alias("by")),
+                              F.struct(F.col("to_ms").alias("at"), F.lit(-1).alias("by"))))
+    changes = (parts.select("hour", change).groupBy("hour", "at").agg(F.sum("by").alias("by"))
+                    .withColumn("minute", F.floor(F.col("at") / 60_000)))
+    down = with_running(changes, ["hour"], "at", "minute", F.col("by"), "down")
+    peak = down.groupBy("hour").agg(F.max(F.struct("down", (-F.col("at")).alias("earliest"))).alias("peak"))
+    return links.join(peak, "hour").select(
+        F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start"), "links_down",
+        F.col("peak.down").alias("peak_links"), F.timestamp_millis(-F.col("peak.earliest")).alias("peak_start"))
 
 
 def max_down_streak_daily(ev: DataFrame) -> DataFrame:

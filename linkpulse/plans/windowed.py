@@ -37,6 +37,17 @@ def hopping_summary(ev: DataFrame, size_ms: int = 10_000, advance_ms: int = 5_00
     return summaries(ev, W.hopping(ev, size_ms, advance_ms), grace_ms, final_only)
 
 
+def session_summary(ev: DataFrame, gap_ms: int = 10_000, grace_ms: int = 0) -> DataFrame:
+    """As tumbling_summary over each link's bursts of reports, which silence of more than `gap_ms` separates.
+
+    Bounds are the first and last event time. A session is closed once a record
+    at the present stream time could no longer extend it.
+    """
+    folded = W.fold(W.sessions(ev, gap_ms), ["key", "window_start_ms"]).withColumn("window_end_ms", F.col("max_t"))
+    return (folded.where(F.col("window_end_ms") + F.lit(gap_ms + grace_ms) < W.stream_time(ev))
+            .select(*schemas.SUMMARY_COLUMNS))
+
+
 def sliding_monitor(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int = 0,
                     final_only: bool = True, least_downs: int = 0) -> DataFrame:
     """Every sliding window with its trailing DOWN streak, codes and last values.
