@@ -68,18 +68,12 @@ def shard_quotas(targets: DataFrame, blocks: int = BLOCKS, shard: int = SHARD) -
             .groupBy(F.floor(F.col("rank") / shard).alias("shard"), "source_no").agg(F.count("*").alias("quota")))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11, blocks: int = BLOCKS) -> DataFrame:
-    """Words of each document that the mix takes: doc_id, source, size, source_size, target, taken.
-
-    Reads `doc_id`, `source` and `text`; other columns are ignored. `size` is the
-    number of words; a null or empty text has none. Null is a source of its own,
-    last in order. `taken` counts repeats and is at most three times the size.
-    Repeated rows count one by one. The same seed gives the same mix. Only ids and
-    sizes are shuffled, and a large source is spread over many groups.
-    """
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    sized = stored(docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"),
+def _taken(rows: DataFrame, weights: tuple[int, ...], seed: int, blocks: int) -> DataFrame:
+    """The columns of `mix`, and `row`, for every row of a table with row, doc_id, source and text."""
+    # Rows without an id are spread by their number.
+    order = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("long"), -1 - F.col("row")))
+    sized = stored(rows.select(
+        "row", F.col("doc_id").cast("long"), F.col("source").cast("string"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         order.alias("order"), F.pmod(order, F.lit(_GROUPS)).cast("int").alias("group")), "sized")
     targets = stored(source_targets(sized, weights), "targets")
@@ -91,36 +85,50 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11, blo
     groups = sized.groupBy("source", "group").agg(F.sum("size").alias("n"))
     before = F.sum("n").over(Window.partitionBy("source").orderBy("group")) - F.col("n")
     groups = groups.select(F.col("source").alias("_source"), F.col("group").alias("_group"), before.alias("before"))
-    inside = Window.partitionBy("source", "group").orderBy("order", "doc_id", "size")
+    inside = Window.partitionBy("source", "group").orderBy("order", "doc_id", "size", "row")
     start = F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = (sized.join(groups, F.col("source").eqNullSafe(F.col("_source")) & (F.col("group") == F.col("_group")))
-              .withColumn("start", start).select("doc_id", "source", "size", "start"))
+              .withColumn("start", start).select("row", "doc_id", "source", "size", "start"))
     parts = parts.withColumnRenamed("source", "_source")
     whole = F.when(F.col("source_size") > 0, F.expr("words div source_size")).otherwise(0)
     rest = F.col("words") - whole * F.col("source_size")
     once_more = F.least(F.greatest(rest - F.col("start"), F.lit(0)), F.col("size"))
     return (placed.join(parts, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("row", "doc_id", "source", "size", "source_size", "target",
                     (whole * F.col("size") + once_more).cast("long").alias("taken")))
 
 
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11, blocks: int = BLOCKS) -> DataFrame:
+    """Words of each document that the mix takes: doc_id, source, size, source_size, target, taken.
+
+    Reads `doc_id`, `source` and `text`; other columns are ignored. `size` is the
+    number of words; a null or empty text has none. Null is a source of its own,
+    last in order. `taken` counts repeats and is at most three times the size.
+    Repeated rows count one by one. The same seed gives the same mix. Only ids and
+    sizes are shuffled, and a large source is spread over many groups.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text")
+    return _taken(rows, weights, seed, blocks).drop("row")
+
+
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
     """The mix as documents, with the columns of `docs`.
 
     A document taken twice is there twice. Where a source's part ends inside a
     document, one copy holds its first words only, and `n_chars`, if there, is that
-    copy's length. Documents without words, or not taken, are left out. Rows that
-    share a doc_id share its words evenly.
+    copy's length. Documents without words, or not taken, are left out. Rows count
+    one by one, also where they share a doc_id or have none.
     """
     names = docs.columns
-    taken = (mix(docs, weights, seed).groupBy(F.col("doc_id").alias("_doc_id"))
-             .agg(F.floor(F.avg("taken")).alias("_taken"), F.max("size").alias("_size")).where("_taken > 0"))
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    taken = (_taken(docs.select(F.col("_row").alias("row"), "doc_id", "source", "text"), weights, seed, BLOCKS)
+             .where("taken > 0").select(F.col("row").alias("_row"), F.col("taken").alias("_taken"), F.col("size").alias("_size")))
     parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     left = F.col("_taken") - F.col("_copy") * F.col("_size")
     cut = F.when(left >= F.col("_size"), F.col("text")).otherwise(
         F.array_join(F.slice(parts, F.lit(1), left.cast("int")), ""))
     copies = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)
-    out = (docs.join(taken, docs["doc_id"] == taken["_doc_id"])
+    out = (docs.join(taken, "_row")
            .withColumn("_copy", F.explode(copies)).withColumn("text", cut))
     if "n_chars" in names:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -103,7 +103,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(c, n), pa.array(text_no.view(np.int64), mask=empty), bands],
-                    ["doc_id", "text_no", "bands"])
+                    ["row", "text_no", "bands"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,19 +185,15 @@ def _links_across(circles: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(map_batches(pairs.select("asking", "texts"), _blocks_similar, "a long, b long"), "links")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id and class_id (the smallest doc_id of its group) for every document.
+def _with_groups(rows: DataFrame) -> DataFrame:
+    """row, doc_id and group of every row in the stored table `rows` (row, doc_id, text).
 
-    Reads `doc_id` and `text`; other columns are ignored. Documents are linked if the
-    Jaccard similarity of their sets of five-word shingles is at least 0.8; groups are
-    the connected components. Texts with the same words in the same order are copies.
-    A null or empty text, or one of white space alone, is a group of its own.
-    Repeated rows are returned as often as they occur.
+    Rows are told apart by `row` alone: ids may be missing, or shared by different texts.
+    A text without words has no group.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stored(map_batches(docs, _sign, "doc_id long, text_no long, bands array<long>"), "signatures")
-    texts = signed.where("text_no is not null").groupBy("text_no").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    banded = stored(texts.select("text_no", "doc_id", F.explode("bands").alias("band")), "bands")
+    signed = stored(map_batches(rows.select("row", "text"), _sign, "row long, text_no long, bands array<long>"), "signatures")
+    texts = signed.where("text_no is not null").groupBy("text_no").agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
+    banded = stored(texts.select("text_no", "row", F.explode("bands").alias("band")), "bands")
     sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(banded.join(sizes, "band"), "buckets")
 
@@ -206,8 +202,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = members.join(company, "text_no").groupBy("band").agg(
         F.max_by("text_no", F.struct("company", "text_no")).alias("leader"))
     led = stored(members.join(leaders, "band").select("band", "text_no", "leader"), "led")
-    involved = members.groupBy("doc_id").agg(F.first("text_no").alias("text_no"))
-    sets = stored(map_batches(docs.dropDuplicates(["doc_id"]).join(involved, "doc_id").select("text_no", "text"),
+    involved = members.select("row", "text_no").distinct()
+    sets = stored(map_batches(rows.select("row", "text").join(involved, "row").select("text_no", "text"),
                               _shingle_sets, "text_no long, shingles binary"), "shingles")
     links = _checked(led.where("text_no != leader").select(F.col("text_no").alias("a"), F.col("leader").alias("b")).distinct(), sets)
     groups = stored(connected_components(links), "groups")
@@ -221,14 +217,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     if not more.isEmpty():
         groups = stored(connected_components(links.union(more)), "groups")
 
-    classes = (signed.select("doc_id", "text_no").join(groups.withColumnRenamed("node", "text_no"), "text_no", "left")
-               .select("doc_id", F.coalesce("component", "text_no").alias("group")))
-    classes = stored(classes, "classes")
+    grouped = (signed.select("row", "text_no").join(groups.withColumnRenamed("node", "text_no"), "text_no", "left")
+               .select("row", F.coalesce("component", "text_no").alias("group")))
+    return stored(rows.select("row", "doc_id").join(grouped, "row"), "classes")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """doc_id and class_id (the smallest doc_id of its group) for every document.
+
+    Reads `doc_id` and `text`; other columns are ignored. Documents are linked if the
+    Jaccard similarity of their sets of five-word shingles is at least 0.8; groups are
+    the connected components. Texts with the same words in the same order are copies.
+    A null or empty text, or one of white space alone, is a group of its own.
+    Repeated rows are returned as often as they occur.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+                              F.col("text").cast("string")), "rows")
+    classes = _with_groups(rows)
     first = classes.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("class_id"))
     return classes.join(first, "group", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id. Rows that repeat a doc_id count as copies."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group: the one with the smallest doc_id, or any if none has an id.
+
+    Different texts under one doc_id all stay, and so do texts without words.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    classes = _with_groups(rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"),
+                                       F.col("doc.text").cast("string").alias("text")))
+    first = classes.where("group is not null").groupBy("group").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))["row"].alias("row"))
+    kept = first.select("row").union(classes.where("group is null").select("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")

@@ -119,6 +119,16 @@ def test_many_near_copies_form_one_group(spark):
     assert (got.class_id[got.doc_id >= 1000] == got.doc_id[got.doc_id >= 1000]).all()
 
 
+def test_documents_without_an_id_of_their_own_stay(spark, docs):
+    texts = [prose(100, 900 + i) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (1, texts[3]), (None, texts[4]), (2, texts[4])]
+    table = spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+    left = near_duplicates.without_duplicates(table)
+    want = sorted([("None", texts[0]), ("None", texts[1]), ("1", texts[2]), ("1", texts[3]), ("2", texts[4])])
+    assert left.columns == table.columns and sorted((str(r.doc_id), r.text) for r in left.collect()) == want
+    assert sorted((str(r.doc_id), r.text) for r in mixing.mixed_documents(left).collect()) == want
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
