@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents by ProbMinHash signatures, banding and an exact check.
 
-A document is the weighted set of its shingles (runs of five words). Each shingle
-sends arrivals of a Poisson process, at a rate given by its weight, to random
-places of the signature; the earliest arrival at a place wins it. Two signatures
+A document is the set of its shingles (runs of five words). Each shingle sends
+arrivals of a Poisson process, at the same rate for all, to random places of the
+signature; the earliest arrival at a place wins it. Two signatures
 agree at a place with the probability Jaccard similarity of their documents.
 Arrivals later than every winner can't matter, so the process ends early.
 
@@ -57,29 +57,25 @@ def shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def signatures(value: np.ndarray, starts: np.ndarray, places: int = BANDS * ROWS) -> np.ndarray:
     """ProbMinHash of each text: the winning shingle of each place; all zero for a text without shingles.
 
-    The weight of a shingle is 1 plus the logarithm of its count, so that long
-    repetitions don't outweigh the rest of a text.
+    A shingle counts once however often it is repeated, as in the exact check.
     """
     n = len(starts) - 1
     text = np.repeat(np.arange(n), np.diff(starts))
-    codes, _ = pd.factorize(mix(value ^ mix(text.astype(np.uint64))))
-    times = np.bincount(codes)
-    seen = np.empty(len(times), np.int64)
-    seen[codes] = np.arange(len(codes))
-    value, text, rate = value[seen], text[seen], 1 + np.log(times)
+    new = ~pd.Series(mix(value ^ mix(text.astype(np.uint64)))).duplicated().to_numpy()
+    value, text = value[new], text[new]
     earliest = np.full(n * places, np.inf)
     winner = np.zeros(n * places, np.uint64)
     time, step = np.zeros(len(value)), 0
     while len(value):
         step += 1
         draw = mix(value + np.uint64(step * int(_STEP) % 2**64))
-        time = time - np.log(((draw >> np.uint64(20)).astype(np.float64) + 0.5) / 2.0 ** 44) / rate
+        time = time - np.log(((draw >> np.uint64(20)).astype(np.float64) + 0.5) / 2.0 ** 44)
         at = text * places + ((draw & np.uint64(0xFFFFF)) % np.uint64(places)).astype(np.int64)
         np.minimum.at(earliest, at, time)
         won = earliest[at] == time
         winner[at[won]] = value[won]
         on = time < earliest.reshape(n, places).max(axis=1)[text]
-        value, text, rate, time = value[on], text[on], rate[on], time[on]
+        value, text, time = value[on], text[on], time[on]
     return winner.reshape(n, places)
 
 

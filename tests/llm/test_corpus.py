@@ -110,6 +110,13 @@ def test_near_duplicate_groups(docs):
     assert {k: v for k, v in got.items() if k != v} == {6: 5, 7: 5, 8: 5}
 
 
+def test_repeated_passages_do_not_change_signatures():
+    shingles = RNG.integers(0, 2**63, 80).astype(np.uint64)
+    often = np.concatenate([shingles, np.tile(shingles[:40], 99)])
+    once, repeated = near_duplicates.signatures(np.concatenate([shingles, often]), np.array([0, 80, 80 + len(often)]))
+    assert (once == repeated).all()
+
+
 def test_many_near_copies_form_one_group(spark):
     words = prose(150, 77).split()
     rows = [(i, " ".join(words[:j] + [f"new{i}"] + words[j + 1:])) for i, j in enumerate(np.arange(400) % 150)]
