@@ -4,7 +4,8 @@ The mix is cut into shards of equal-sized blocks. Sainte-Laguë apportionment
 (seats go to the highest quotients target / (2 k + 1)) says how many blocks of
 each shard belong to each source. A source fills its blocks from its documents
 in a seeded order, and starts again from the first when it runs out, so a
-source's part differs from its target by about half a block.
+source's part differs from its target by about half a block. Blocks stay small
+however large the table is, and a source that wants less than a block gives just that.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 #: No source gives more than so many times its own words.
 MOST_REPEATS = 3
-#: Blocks in the whole mix, and in a shard.
-BLOCKS, SHARD = 1 << 19, 1 << 12
+#: Fewest blocks in the whole mix, most words in a block, and blocks in a shard.
+BLOCKS, BLOCK_WORDS, SHARD = 1 << 19, 256, 1 << 12
 #: Each source's documents are dealt to so many groups by seeded hash, then ordered inside them.
 _GROUPS = 1 << 14
 
@@ -49,6 +50,11 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
             .select("source", "source_no", "source_size", "target"))
 
 
+def block_count(words: int) -> int:
+    """Blocks in a mix of so many words."""
+    return max(BLOCKS, -(-words // BLOCK_WORDS))
+
+
 def shard_quotas(targets: DataFrame, blocks: int = BLOCKS, shard: int = SHARD) -> DataFrame:
     """Blocks that each source fills in each shard: shard, source_no, quota.
 
@@ -56,9 +62,11 @@ def shard_quotas(targets: DataFrame, blocks: int = BLOCKS, shard: int = SHARD) -
     so they are sorted in groups of about one shard each.
     """
     share = F.col("target") / F.sum("target").over(Window.partitionBy())
+    # A large source's seats are listed in runs, so that no row holds them all.
     seats = (targets.withColumn("share", share).where("share > 0")
-             .select("source_no", "share",
-                     F.explode(F.sequence(F.lit(0), F.ceil(F.col("share") * blocks).cast("int"))).alias("k"))
+             .withColumn("last", F.ceil(F.col("share") * blocks).cast("long"))
+             .withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), "last", F.lit(shard).cast("long"))))
+             .select("source_no", "share", F.explode(F.sequence("from", F.least("last", F.col("from") + shard - 1))).alias("k"))
              .withColumn("order", (2 * F.col("k") + 1) / F.col("share"))  # ascending: highest quotient first
              .withColumn("group", F.floor(F.col("order") / (2 * shard))))
     groups = seats.groupBy("group").agg(F.count("*").alias("n"))
@@ -68,7 +76,7 @@ def shard_quotas(targets: DataFrame, blocks: int = BLOCKS, shard: int = SHARD) -
             .groupBy(F.floor(F.col("rank") / shard).alias("shard"), "source_no").agg(F.count("*").alias("quota")))
 
 
-def _taken(rows: DataFrame, weights: tuple[int, ...], seed: int, blocks: int) -> DataFrame:
+def _taken(rows: DataFrame, weights: tuple[int, ...], seed: int, blocks: int | None) -> DataFrame:
     """The columns of `mix`, and `row`, for every row of a table with row, doc_id, source and text."""
     # Rows without an id are spread by their number.
     order = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("long"), -1 - F.col("row")))
@@ -78,8 +86,12 @@ def _taken(rows: DataFrame, weights: tuple[int, ...], seed: int, blocks: int) ->
         order.alias("order"), F.pmod(order, F.lit(_GROUPS)).cast("int").alias("group")), "sized")
     targets = stored(source_targets(sized, weights), "targets")
     total = targets.agg(F.sum("source_size")).first()[0] or 0
+    blocks = blocks or block_count(total)
     quotas = shard_quotas(targets, blocks).groupBy("source_no").agg(F.sum("quota").alias("quota"))
-    words = F.least(F.round(F.coalesce("quota", F.lit(0)) * (total / blocks)), F.col("source_size") * MOST_REPEATS)
+    block = total / blocks
+    words = F.when(F.coalesce("quota", F.lit(0)) > 1, F.round(F.col("quota") * block)).otherwise(
+        F.ceil(F.least(F.lit(float(block)), "target")))
+    words = F.least(words, F.col("source_size") * MOST_REPEATS)
     parts = stored(targets.join(quotas, "source_no", "left").withColumn("words", words.cast("long")), "parts")
 
     groups = sized.groupBy("source", "group").agg(F.sum("size").alias("n"))
@@ -98,7 +110,7 @@ def _taken(rows: DataFrame, weights: tuple[int, ...], seed: int, blocks: int) ->
                     (whole * F.col("size") + once_more).cast("long").alias("taken")))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11, blocks: int = BLOCKS) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11, blocks: int | None = None) -> DataFrame:
     """Words of each document that the mix takes: doc_id, source, size, source_size, target, taken.
 
     Reads `doc_id`, `source` and `text`; other columns are ignored. `size` is the
@@ -121,7 +133,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: i
     """
     names = docs.columns
     docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    taken = (_taken(docs.select(F.col("_row").alias("row"), "doc_id", "source", "text"), weights, seed, BLOCKS)
+    taken = (_taken(docs.select(F.col("_row").alias("row"), "doc_id", "source", "text"), weights, seed, None)
              .where("taken > 0").select(F.col("row").alias("_row"), F.col("taken").alias("_taken"), F.col("size").alias("_size")))
     parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     left = F.col("_taken") - F.col("_copy") * F.col("_size")

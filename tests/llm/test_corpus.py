@@ -156,6 +156,14 @@ def test_mix_meets_targets(docs):
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == rows.taken.sum()
 
 
+def test_small_sources_stay_in_a_large_mix(spark):
+    rows = [(i, prose(100, i), "large") for i in range(100)] + [(1000 + i, "three small words", f"site {i}") for i in range(20)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = mixing.mix(table, blocks=64).groupBy("source").agg(F.sum("taken").alias("n"), F.first("target").alias("target"))
+    assert all(abs(r.n - r.target) <= 1 for r in taken.collect() if r.source != "large")
+    assert 5_000_000_000 / mixing.block_count(5_000_000_000) <= mixing.BLOCK_WORDS
+
+
 def test_nearest_neighbours(spark):
     vectors = RNG.normal(size=(1200, 16))
     vectors[300:400] = vectors[300]  # copies
