@@ -1,7 +1,8 @@
 """Main text of web pages, without page furniture and without site templates.
 
-Elements whose tag, class or id says what they are (menus, footers, forms,
-adverts, comments) are skipped while a page is parsed. What looks like content
+Elements whose tag or role says what they are (menus, footers, forms) are skipped
+while a page is parsed. Those whose class or id says so (adverts, comments) are left
+out at its end, unless they hold an article or most of the page's text. What looks like content
 but recurs across a site is found by counting: each subtree is hashed, hashes are
 counted per host, and subtrees on many pages of their host are deleted.
 """
@@ -9,9 +10,9 @@ counted per host, and subtrees on many pages of their host are deleted.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from linkpulse.llm.work import map_batches, stored
 
 FURNITURE = frozenset("head title script style noscript template nav aside footer form button select textarea "
                       "iframe object svg canvas dialog menu audio video".split())
-#: Words of a class or id that mark page furniture.
+#: Class names and ids that mark page furniture.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner sidebar menu "
                   "nav navbar navigation breadcrumb breadcrumbs comment comments disqus replies cookie cookies consent "
                   "notice notification newsletter subscribe signup popup modal overlay share sharing social related "
@@ -31,7 +32,6 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var wbr img".split())
 #: Inside the article, prose may recur (quotes, copies); only these can be template parts there.
 BOXES = frozenset("div section aside ul ol dl table figure header article".split())
-_WORDS = re.compile(r"[a-z]+")
 
 
 class PageParser(HTMLParser):
@@ -39,10 +39,13 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, object, int]] = []  # tag, skipped, hash of its content, first block
+        # Tag, skipped, hash of its content, first block, and articles begun before it (-1: class and id mark no furniture).
+        self.open: list[tuple[str, bool, object, int, int]] = []
         self.text: list[str] = []
         self.blocks: list[tuple[str, int]] = []  # text, 2 inside an article, 1 inside main, else 0
         self.subtrees: list[tuple[int, int, int, str]] = []
+        self.marked: list[tuple[int, int]] = []  # blocks of elements without an article whose class or id marks furniture
+        self.articles = 0
 
     def _depth(self) -> int:
         tags = [t for t, *_ in self.open]
@@ -58,20 +61,23 @@ class PageParser(HTMLParser):
                     self.open[-1][2].update(text.encode(errors="replace") + b"\0")
 
     def _close(self) -> None:
-        tag, skipped, content, first = self.open.pop()
+        tag, skipped, content, first, articles = self.open.pop()
+        marked = articles == self.articles
         digest = content.digest()
         if not skipped and len(self.blocks) > first:
             self.subtrees.append((int.from_bytes(digest, "little", signed=True), first, len(self.blocks), tag))
+        if marked:
+            self.marked.append((first, len(self.blocks)))
         if self.open:
-            self.open[-1][2].update(tag.encode() + digest)
+            # Changing adverts don't make the parts around them differ.
+            self.open[-1][2].update(tag.encode() + (b"" if marked else digest))
 
     def _skipping(self) -> bool:
         return bool(self.open) and self.open[-1][1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
-            marks = attrs and self._marked(attrs)
-            if not marks or tag in VOID:
+            if tag in VOID or not (self._hidden(attrs) or self._marked(attrs)):
                 return
         if tag in VOID:
             self.text.append(" ")
@@ -80,13 +86,16 @@ class PageParser(HTMLParser):
         if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and self.open and self.open[-1][0] == tag:
             self._close()
         skip = (self._skipping() or tag in FURNITURE or tag == "header" and not self._depth()
-                or tag not in ("html", "body", "main") and self._marked(attrs))
-        self.open.append((tag, skip, hashlib.blake2b(digest_size=8), len(self.blocks)))
+                or tag not in ("html", "body", "main") and self._hidden(attrs))
+        self.articles += tag == "article" and not skip
+        marked = tag not in ("html", "body", "main", "article") and self._marked(attrs)
+        self.open.append((tag, skip, hashlib.blake2b(digest_size=8), len(self.blocks), self.articles if marked else -1))
 
     def _marked(self, attrs: list[tuple[str, str | None]]) -> bool:
+        return any(name in ("class", "id") and value and not MARKS.isdisjoint(value.lower().split()) for name, value in attrs)
+
+    def _hidden(self, attrs: list[tuple[str, str | None]]) -> bool:
         for name, value in attrs:
-            if name in ("class", "id") and value and not MARKS.isdisjoint(_WORDS.findall(value.lower())):
-                return True
             if name == "role" and value in ("navigation", "banner", "contentinfo", "complementary", "search", "dialog"):
                 return True
             if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -112,10 +121,12 @@ class PageParser(HTMLParser):
         self._end_block()
         while self.open:
             self._close()
-        part = max((d for _, d in self.blocks), default=0)
+        ends = [0, *accumulate(len(text) for text, _ in self.blocks)]
+        furniture = {i for a, b in self.marked if 2 * (ends[b] - ends[a]) <= ends[-1] for i in range(a, b)}
+        part = max((d for i, (_, d) in enumerate(self.blocks) if i not in furniture), default=0)
         place, kept = {}, []
         for i, (text, depth) in enumerate(self.blocks):
-            if depth == part:
+            if depth == part and i not in furniture:
                 place[i] = len(kept)
                 kept.append(text)
         size = sum(map(len, kept))

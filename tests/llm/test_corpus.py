@@ -205,6 +205,16 @@ def test_page_text(spark):
         8: "", 9: "", 10: "no article here", 11: "Title 3 First & bold3 second line Read our magazine"}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'><p>{0}</p></div>", "<article class='post category-social'><p>{0}</p></article>",
+    "<div id='page' class='no-sidebar'><article>{0}</article></div>", "<article class='social'>{0}</article>",
+    "<div class='widget'><article>{0}</article></div>", "<div class='widget'><p>{0}</p></div><div class='ad'>buy</div>",
+    "<article><div class='ad'>buy</div>{0}</article>",
+    "<div><p>{0}</p><span class='ad'>buy</span></div><div class='comments'><p>nice</p></div>"])
+def test_class_names_of_a_layout_keep_the_article(page):
+    assert pages.parse_page(page.format("The whole article."))[0] == ["The whole article."]
+
+
 def test_language_model(docs):
     held_out = F.col("doc_id") % 5 == 4
     tokens = {i: [*WORD.findall((t or "").lower()), None] for i, t in enumerate(TEXTS)}
