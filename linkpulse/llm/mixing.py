@@ -126,22 +126,14 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11, blo
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
     """The mix as documents, with the columns of `docs`.
 
-    A document taken twice is there twice. Where a source's part ends inside a
-    document, one copy holds its first words only, and `n_chars`, if there, is that
-    copy's length. Documents without words, or not taken, are left out. Rows count
-    one by one, also where they share a doc_id or have none.
+    A document taken twice is there twice. Texts stay whole: where a source's part
+    ends inside a document, all of it is given. Documents without words, or not
+    taken, are left out. Rows count one by one, also where they share a doc_id or
+    have none.
     """
     names = docs.columns
     docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     taken = (_taken(docs.select(F.col("_row").alias("row"), "doc_id", "source", "text"), weights, seed, None)
              .where("taken > 0").select(F.col("row").alias("_row"), F.col("taken").alias("_taken"), F.col("size").alias("_size")))
-    parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    left = F.col("_taken") - F.col("_copy") * F.col("_size")
-    cut = F.when(left >= F.col("_size"), F.col("text")).otherwise(
-        F.array_join(F.slice(parts, F.lit(1), left.cast("int")), ""))
-    copies = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)
-    out = (docs.join(taken, "_row")
-           .withColumn("_copy", F.explode(copies)).withColumn("text", cut))
-    if "n_chars" in names:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(names)
+    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
+    return docs.join(taken, "_row").withColumn("_copy", F.explode(copies)).select(names)

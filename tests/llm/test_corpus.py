@@ -153,7 +153,10 @@ def test_mix_meets_targets(docs):
         rows.sort_values("doc_id").index))
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == rows.taken.sum()
+    copies = {i: math.ceil(n / size) for i, n, size in zip(rows.doc_id, rows.taken, rows["size"], strict=True) if n}
+    got = mixed.collect()
+    assert collections.Counter(r.doc_id for r in got) == copies
+    assert all(r.text == TEXTS[r.doc_id] and r.n_chars == len(r.text) for r in got)
 
 
 def test_small_sources_stay_in_a_large_mix(spark):
