@@ -42,7 +42,8 @@ def with_fingerprint(texts: DataFrame, text: str = "text", name: str = "fingerpr
     lines = F.concat(F.coalesce(F.col(text).cast("string"), F.lit("")), F.lit("\n"))
     parts = once(texts, (F.length(lines) - F.length(F.replace(lines, F.lit("\n")))).cast("long").alias("_paragraphs"),
                  F.regexp_extract_all(lines, F.lit(PART), F.lit(0)).alias("_parts"))
-    hashed = once(parts, *(F.transform("_parts", lambda p, i=i: F.xxhash64(p, F.lit(i))).alias(f"_hash{i}") for i in range(2)))
+    hashed = once(parts, F.transform("_parts", lambda p: F.xxhash64(p, F.lit(0))).alias("_hash0"),
+                  F.transform("_parts", lambda p: F.xxhash64(p, F.lit(1))).alias("_hash1"))
     sums = [_sum(F.col(f"_hash{i}"), shift) for i in range(2) for shift in range(_FIELD)]
     return once(hashed, F.array(F.col("_paragraphs").bitwiseAND(F.lit((1 << _BITS) - 1)), *sums).alias(name)).select(*texts.columns, name)
 
