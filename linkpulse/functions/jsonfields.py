@@ -16,12 +16,14 @@ def parse(text: Column) -> Column:
     """The JSON value that is the whole text, null if anything else is there.
 
     The parser stops after the first value, so the text is parsed as the first
-    item of an array with a known second and last item. Of repeated field names,
+    item of an array whose second and last item is the text's own hash: no text
+    can hold that by chance or by copying a fixed mark. Of repeated field names,
     the last one counts.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,7]")))
-    whole = (F.try_variant_get(items, "$[1]", "int") == 7) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    mark = F.xxhash64(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(items, "$[1]", "bigint") == mark) & F.try_variant_get(items, "$[2]", "variant").isNull()
     return F.when(whole, F.try_variant_get(items, "$[0]", "variant"))
 
 

@@ -19,7 +19,6 @@ from linkpulse.plans import approx as X
 from linkpulse.plans import history as H
 from linkpulse.plans import polls as PL
 from linkpulse.plans import quality as QL
-from linkpulse.plans import tables as T
 from linkpulse.plans import windowed as WD
 from linkpulse.sources import events as E
 from linkpulse.sources import outputs as O
@@ -150,15 +149,6 @@ def ordered_fold(spark, base):
     return WD.status_trails(link_events(spark, base))
 
 
-def late_record_corrections(spark, base, table_dir: str | None = None):
-    """Merges the corrections into the continuous job's results table and returns them."""
-    table = T.VersionedTable(spark, table_dir or S.job_dir(spark, "window-results"))
-    table.write(tumbling_summary_replay(spark, base))
-    fixes = S.stored(WD.late_record_corrections(link_events(spark, base)), "corrections")
-    table.write(T.merge_window_results(table.read(), fixes.drop("correction", "late_records")))
-    return fixes
-
-
 def tumbling_replay_per_partition(spark, base):
     return WD.tumbling_replay_per_partition(link_events(spark, base), 10_000, 0)
 
@@ -293,39 +283,3 @@ def poll_to_alert_topics(spark, base, topics: str | None = None):
                "link.sliding": A.monitor_export(WD.sliding_alerts(ev, 1_800_000, 0, 20))}
     return reduce(DataFrame.unionByName, [S.stored(rows, topic, topics).select(F.lit(topic).alias("topic"), "*")
                                           for topic, rows in results.items()])
-
-
-# --- merged tables ----------------------------------------------------------
-
-def _halves(df: DataFrame, ts: str) -> list[DataFrame]:
-    """The rows up to the middle of their time range, and those after it."""
-    low, high = df.agg(F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
-    middle = F.timestamp_micros(F.lit(((low or 0) + (high or 0)) // 2))
-    return [df.where(F.col(ts) <= middle), df.where(F.col(ts) > middle)]
-
-
-def link_status_upsert(spark, base, table_dir: str | None = None):
-    """Merges the report topic into a status table, in two batches of arrivals."""
-    table = T.status_table(spark, table_dir or S.job_dir(spark, "link-status"))
-    for batch in _halves(S.stored(link_events(spark, base), "events"), "ingest_ts"):
-        table.merge(batch)
-    return table.read().select(*T.STATUS_COLUMNS)
-
-
-def window_results_upsert(spark, base, table_dir: str | None = None):
-    """Merges tumbling results, delivered in two batches, into a results table
-    keyed by link and window start."""
-    table = T.VersionedTable(spark, table_dir or S.job_dir(spark, "window-results"))
-    rows = S.stored(tumbling_summary_replay(spark, base).withColumn("_end", F.timestamp_millis("window_end_ms")),
-                    "delivered")
-    for batch in _halves(rows, "_end"):
-        table.write(T.merge_window_results(table.read(), batch.drop("_end")))
-    return table.read()
-
-
-def alert_state_upsert(spark, base, table_dir: str | None = None):
-    """Merges valid alert messages into the latest-alert table, in two batches."""
-    table = T.alert_table(spark, table_dir or S.job_dir(spark, "alert-state"))
-    for batch in _halves(S.stored(O.alert_messages(raw_outputs(spark, base)), "alerts"), "event_ts"):
-        table.merge(batch)
-    return table.read().select("key", "event_ts", "name", "ip", "down_count", "codes", "status", "alerts")

@@ -27,8 +27,13 @@ def _reason():
              .when(~F.coalesce(F.col("status").isin("UP", "DOWN"), F.lit(False)), F.lit("bad_status")))
 
 
+def usable(polls: DataFrame) -> DataFrame:
+    """The polls that the report rule can use; repeated ones stay."""
+    return polls.where(_reason().isNull())
+
+
 def usable_polls(raw: DataFrame) -> DataFrame:
-    return distinct_polls(raw).where(_reason().isNull())
+    return usable(distinct_polls(raw))
 
 
 def poll_rejects(raw: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Continuous jobs on Structured Streaming.
 
-Sources are read with readStream and an explicit schema; repeated records are
-dropped with Spark's stateful dropDuplicates, whose state lives in the query
-checkpoint. The per-record rules that Spark's own watermark cannot express
-(lateness judged against the stream time of each record, all keys together)
-run in foreachBatch against state tables versioned by epoch id, so a
-re-executed epoch reads the same state and overwrites its own outputs: results
-are exactly once whatever the micro-batch boundaries, stops and restarts.
+One ingest job (ingest) reads the report topic, drops repeated records, decodes the
+others and writes down the stream time that each record saw: the largest event time,
+all links together, of the records that had arrived by then. The window, status and
+episode jobs (reports) read what it wrote. They keep open windows, buffered records and
+open outages in Spark's keyed state (keyed), under their checkpoints.
+
+Whether a record is late is judged by its own stream time, never by the micro-batch it
+came in. The stream time after each batch follows as a row of its own, the clock row.
+It alone moves the watermark, so that timers emit each window once it is closed.
 """

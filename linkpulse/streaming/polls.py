@@ -1,78 +1,61 @@
 """The continuous reporter: the DOWN-and-recovery rule over the poll stream.
 
-Polls arrive in poller batches, out of time order. A DOWN poll is always
-reported, so it is published at once. Whether an UP poll is a recovery depends
-on the poll before it, which may arrive any time later; so recoveries are
-published by finish(), when the input is known to be complete up to some point.
-Published reports are never withdrawn or repeated.
+Polls arrive in poller batches, out of time order. A DOWN poll is always reported, so
+it is published at once. Whether an UP poll is a recovery depends on the poll before it,
+which may arrive any time later. So recoveries are published once `complete` says up to
+when polls are complete. Published reports are never withdrawn or repeated.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkpulse import schemas
-from linkpulse.operators.offsets import unseen, with_marks
-from linkpulse.operators.ordered import with_previous
-from linkpulse.plans.polls import REPORT_COLUMNS, publish_messages
+from linkpulse.plans.polls import publish_messages
 from linkpulse.sources import polls as P
-from linkpulse.streaming.state import EpochSink, EpochState
+from linkpulse.streaming import keyed
+from linkpulse.streaming.ingest import STATE_STORE, read_stream, run
 
-#: Final passes have numbers of their own, above those of all micro-batches.
-FINAL_PASS = 1_000_000_000
-
-
-def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.POLLS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+_REPORT = "poll_id long, link_name string, ip string, poll_ts timestamp, status string, code string, bias double"
+#: Later than any poll.
+END = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class ReportRuleJob:
-    def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.reports = EpochSink(spark, os.path.join(out_dir, "reports"))
-        self.messages = EpochSink(spark, os.path.join(out_dir, "messages"))
-        self.rejects = EpochSink(spark, os.path.join(out_dir, "rejects"))
-        self.polls = EpochSink(spark, os.path.join(out_dir, "polls"))
-        self.seen = EpochState(spark, os.path.join(out_dir, "seen"))
-        self.passes = EpochState(spark, os.path.join(out_dir, "passes"))
-        self.checkpoint = os.path.join(out_dir, "checkpoint")
-
-    def _publish(self, number: int, reports: DataFrame) -> None:
-        reports = reports.select(*REPORT_COLUMNS)
-        self.reports.put(number, reports)
-        self.messages.put(number, publish_messages(reports))
-
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        seen = self.seen.before(epoch)
-        batch = unseen(batch.dropDuplicates(["poll_id"]), seen, [], "poll_id").persist()
-        self.seen.put(epoch, with_marks(seen, batch, [], "poll_id"))
-        reason = (F.when(F.col("poll_ts").isNull(), F.lit("null_time"))
-                   .when(~F.coalesce(F.col("status").isin("UP", "DOWN"), F.lit(False)), F.lit("bad_status")))
-        tagged = batch.withColumn("reason", reason)
-        self.rejects.put(epoch, tagged.where(F.col("reason").isNotNull())
-                         .select("poll_id", "link_name", "poll_ts", "status", "reason"))
-        usable = tagged.where(F.col("reason").isNull()).drop("reason")
-        self.polls.put(epoch, usable)
-        self._publish(epoch, P.as_poll_events(usable).where(F.col("status") == "DOWN"))
-        batch.unpersist()
-
-    def finish(self) -> None:
-        """Publishes the recoveries among all polls read so far; may run again after more polls."""
-        ready = P.as_poll_events(self.polls.read(schemas.POLLS))
-        judged = with_previous(ready, ["link_name"], "ord", "slice", ["status"])
-        recovered = judged.where((F.col("status") == "UP") & (F.col("prev_status") == "DOWN"))
-        number = self.passes.version() + 1
-        published = self.reports.read(before=FINAL_PASS + number).select("poll_id")
-        self._publish(FINAL_PASS + number, recovered.join(published, "poll_id", "left_anti"))
-        self.passes.write(self.spark.range(1), number)
-
-    def start(self, source: str, max_files: int | None = None, available_now: bool = True):
-        w = (poll_stream(self.spark, source, max_files).writeStream.queryName("outage_reports_stream")
-             .option("checkpointLocation", self.checkpoint).foreachBatch(self.process))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-        return w.start()
+    """Polls → reports. State per link: its last status, and the polls for which earlier ones may be missing.
+
+    A poll that arrives after its time was declared complete is judged after those judged before.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        self._mark(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+
+    def _mark(self, until: dt.datetime) -> None:
+        mark = self.spark.createDataFrame([(until,)], "complete timestamp")
+        mark.write.parquet(f"{self.folder}/complete/{uuid.uuid4().hex}")
+
+    def complete(self, source: str, until: dt.datetime = END) -> StreamingQuery:
+        """Publishes the recoveries before `until`, up to which all polls have arrived; by default all."""
+        self._mark(until)
+        return self.start(source)
+
+    def start(self, source: str, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+        polls = P.usable(read_stream(self.spark, schemas.POLLS, source, max_files)).dropDuplicates(["poll_id"]).withColumn("complete_ms", F.unix_millis("poll_ts") + 1)
+        marks = self.spark.readStream.schema("complete timestamp").parquet(f"{self.folder}/complete/*")
+        both = polls.unionByName(marks, allowMissingColumns=True).withWatermark("complete", "0 seconds")
+        reports = both.groupBy("link_name").transformWithState(keyed.ReportRule(), _REPORT, "Append", "EventTime")
+        writer = reports.writeStream.format("parquet").option("path", f"{self.folder}/reports")
+        return run(writer, f"{self.folder}/checkpoint", available_now)
+
+    def reports(self) -> DataFrame:
+        return self.spark.read.schema(_REPORT).parquet(f"{self.folder}/reports")
+
+    def messages(self) -> DataFrame:
+        """The reports as keyed JSON messages of the status topic."""
+        return publish_messages(self.reports())

@@ -1,121 +1,142 @@
-"""Continuous jobs run over topic dumps, as after an outage of the job or to backfill its results.
+"""Continuous jobs run over a topic's files until all are read, as after an outage of a job or to backfill its results.
 
-A dump is delivered to a source folder part by part, in arrival order. After each
-part the job reads what is new and stops, so every part is also a restart from
-the checkpoint. Sources, checkpoints and results lie in the shared folder.
+Checkpoints and results lie in the shared folder.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from linkpulse import jobs
-from linkpulse.session import job_dir
+from linkpulse.plans import windowed as WD
+from linkpulse.session import job_dir, stored
 from linkpulse.streaming import apps
+from linkpulse.streaming.ingest import IngestJob
 from linkpulse.streaming.polls import ReportRuleJob
-from linkpulse.streaming.reports import DecodeJob, EpisodeJob, SlidingAlertJob, StatusJob, WindowSummaryJob
+from linkpulse.streaming.reports import EpisodeJob, SlidingAlertJob, WindowSummaryJob
+from linkpulse.streaming.tables import AlertTable, LinkStatusTable, WindowResultTable
 
-PARTS = 6
 
+def _halves(df: DataFrame, ts: str) -> list[DataFrame]:
+    """The rows up to the middle of their time range, and those after it."""
+    low, high = df.agg(F.min(F.unix_micros(ts)), F.max(F.unix_micros(ts))).first()
+    middle = F.timestamp_micros(F.lit(((low or 0) + (high or 0)) // 2))
+    return [df.where(F.col(ts) <= middle), df.where(F.col(ts) > middle)]
 
-def arrivals(raw: DataFrame, parts: int = PARTS) -> list[DataFrame]:
-    """The reports cut into parts of equal ingest time."""
-    low, high = raw.agg(F.min(F.unix_micros("ingest_ts")), F.max(F.unix_micros("ingest_ts"))).first()
-    if low is None:
-        return [raw]
-    cuts = [F.timestamp_micros(F.lit(low + (high + 1 - low) * i // parts)) for i in range(parts + 1)]
-    return [raw.where((F.col("ingest_ts") >= a) & (F.col("ingest_ts") < b)) for a, b in zip(cuts, cuts[1:], strict=False)]
 
-
-def deliver(parts: list[DataFrame], source: str, read: Callable[[], None]) -> None:
-    """Appends each part to the folder `source` and lets the job read it."""
-    for part in parts:
-        part.write.mode("append").parquet(source)
-        read()
+def _ingested(spark: SparkSession, base: str) -> IngestJob:
+    job = IngestJob(spark, job_dir(spark, "ingest"))
+    job.start(os.path.join(base, "link_reports.parquet")).awaitTermination()
+    return job
 
 
-def _replayed(spark: SparkSession, base: str, make: Callable, parts: int = PARTS):
-    """The job that `make(spark, folder)` builds, after it has read all reports."""
-    root = job_dir(spark, "replay")
-    source = os.path.join(root, "link.status")
-    job = make(spark, os.path.join(root, "job"))
-    deliver(arrivals(jobs.raw_reports(spark, base), parts), source, lambda: job.start(source).awaitTermination())
+def _done(job):
+    job.start().awaitTermination()
     return job
 
 
 def link_decode_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _replayed(spark, base, DecodeJob).decoded.read()
+    return _ingested(spark, base).decoded()
 
 
 def tumbling_summary_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _replayed(spark, base, WindowSummaryJob).results()
+    return _done(WindowSummaryJob(_ingested(spark, base), job_dir(spark, "tumbling"))).results()
 
 
 def hopping_summary_stream(spark: SparkSession, base: str) -> DataFrame:
-    make = lambda spark, folder: WindowSummaryJob(spark, folder, 10_000, 5_000, name="hopping_summary_stream")
-    return _replayed(spark, base, make).results()
+    return _done(WindowSummaryJob(_ingested(spark, base), job_dir(spark, "hopping"), 10_000, 5_000)).results()
 
 
 def sliding_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _replayed(spark, base, SlidingAlertJob).sink.read()
+    return _done(SlidingAlertJob(_ingested(spark, base), job_dir(spark, "sliding"))).results()
 
 
 def link_status_upsert_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _replayed(spark, base, StatusJob).table()
+    return _done(LinkStatusTable(_ingested(spark, base), job_dir(spark, "status"))).read()
 
 
 def outage_episodes_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _replayed(spark, base, EpisodeJob).sink.read()
+    return _done(EpisodeJob(_ingested(spark, base), job_dir(spark, "episodes"))).results()
 
 
 def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
-    """Runs the tumbling job on half of the arrivals, then a new job object from
-    the same checkpoint on the rest; returns everything both emitted."""
+    """Runs the tumbling job on the earlier half of the arrivals, then new job objects
+    from the same checkpoints on the rest; returns everything both emitted."""
     root = job_dir(spark, "restart")
-    source, folder = os.path.join(root, "link.status"), os.path.join(root, "job")
-    deliver(arrivals(jobs.raw_reports(spark, base), 2), source,
-            lambda: WindowSummaryJob(spark, folder).start(source).awaitTermination())
-    return WindowSummaryJob(spark, folder).results()
-
-
-def _reported(spark: SparkSession, base: str, parts: int = 4) -> ReportRuleJob:
-    """The report rule after all polls, which each poller delivers on its own, out of time order."""
-    root = job_dir(spark, "polls")
-    source = os.path.join(root, "polls")
-    job = ReportRuleJob(spark, os.path.join(root, "job"))
-    polls = jobs.raw_polls(spark, base)
-    deliver([polls.where(F.pmod(F.xxhash64("poller"), F.lit(parts)) == i) for i in range(parts)], source,
-            lambda: job.start(source).awaitTermination())
-    job.finish()
+    source, job = os.path.join(root, "link.status"), None
+    for part in _halves(jobs.raw_reports(spark, base), "ingest_ts"):
+        part.write.mode("append").parquet(source)
+        ingest = IngestJob(spark, os.path.join(root, "ingest"))
+        ingest.start(source).awaitTermination()
+        job = _done(WindowSummaryJob(ingest, os.path.join(root, "tumbling")))
+    return job.results()
+
+
+def _reported(spark: SparkSession, base: str) -> ReportRuleJob:
+    """The report rule after all polls."""
+    job, source = ReportRuleJob(spark, job_dir(spark, "reports")), os.path.join(base, "link_polls.parquet")
+    job.start(source).awaitTermination()
+    job.complete(source).awaitTermination()
     return job
 
 
 def outage_reports_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _reported(spark, base).reports.read()
+    return _reported(spark, base).reports()
 
 
 def link_publish_stream(spark: SparkSession, base: str) -> DataFrame:
-    return _reported(spark, base).messages.read()
+    return _reported(spark, base).messages()
 
 
 def window_apps_entry(spark: SparkSession, base: str) -> DataFrame:
-    """Runs every window job of the settings table; returns the messages in their sink topics."""
-    root = job_dir(spark, "apps")
+    """Runs every window job of the settings table side by side; returns the messages for their sink topics."""
     settings = apps.read_settings(spark, os.path.join(base, "app_settings.parquet"))
-    rows = settings.collect()
-    built = apps.build_jobs(spark, settings, os.path.join(root, "jobs"), os.path.join(root, "topics"))
-    source = os.path.join(root, "topics", "link.status")
+    sinks = {row["app_id"]: row["sink_topic"] for row in settings.collect()}
+    built = apps.build_jobs(settings, {"link.status": _ingested(spark, base)}, job_dir(spark, "apps"))
+    for query in [job.start() for job in built.values()]:
+        query.awaitTermination()
+    return reduce(DataFrame.unionByName, [
+        job.messages().select(F.lit(app).alias("app_id"), F.lit(sinks[app]).alias("sink_topic"), "*")
+        for app, job in built.items()])
 
-    def read() -> None:
-        started = apps.start_all(built, {r["source_topic"]: source for r in rows}, {r["app_id"]: r["source_topic"] for r in rows})
-        for query in started.values():
-            query.awaitTermination()
 
-    deliver(arrivals(jobs.raw_reports(spark, base), 2), source, read)
-    return reduce(DataFrame.unionByName, [
-        built[r["app_id"]].topic.read().select(F.lit(r["app_id"]).alias("app_id"), F.lit(r["sink_topic"]).alias("sink_topic"), "*")
-        for r in rows])
+# --- merged tables ----------------------------------------------------------
+
+def link_status_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merges the report topic into a status table, in two batches of arrivals."""
+    root = job_dir(spark, "link-status")
+    source, ingest = os.path.join(root, "link.status"), IngestJob(spark, os.path.join(root, "ingest"))
+    table = LinkStatusTable(ingest, os.path.join(root, "status"))
+    for part in _halves(jobs.raw_reports(spark, base), "ingest_ts"):
+        part.write.mode("append").parquet(source)
+        ingest.start(source).awaitTermination()
+        table.start().awaitTermination()
+    return table.read()
+
+
+def window_results_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merges tumbling results into a table by link and window start. The second delivery repeats the first one's rows."""
+    rows = stored(jobs.tumbling_summary_replay(spark, base), "delivered")
+    table = WindowResultTable(spark, job_dir(spark, "window-results"))
+    table.deliver(_halves(rows.withColumn("closed", F.timestamp_millis("window_end_ms")), "closed")[0])
+    table.deliver(rows)
+    return table.read().select(*rows.columns)
+
+
+def alert_state_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Merges valid alert messages into the latest-alert table."""
+    table = AlertTable(spark, job_dir(spark, "alert-state"))
+    table.start(os.path.join(base, "window_outputs.parquet")).awaitTermination()
+    return table.read()
+
+
+def late_record_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Merges the corrections into the continuous job's results table and returns them."""
+    table = WindowResultTable(spark, job_dir(spark, "window-results"))
+    table.deliver(jobs.tumbling_summary_replay(spark, base))
+    fixes = stored(WD.late_record_corrections(jobs.link_events(spark, base)), "corrections")
+    table.deliver(fixes)
+    return fixes

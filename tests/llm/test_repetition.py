@@ -38,7 +38,7 @@ def periodic(n, symbols):
 @pytest.mark.parametrize("symbols", [1, 2, 3, 30])
 def test_runs(least, symbols):
     for n in range(70):
-        for words in [RNG.integers(0, symbols, n)] + [periodic(n, symbols)] * (n > 5):
+        for words in [RNG.integers(0, symbols, n)] + [periodic(n + 6, symbols)]:
             assert [tuple(r) for r in find_runs(words, least).tolist()] == brute(words.tolist(), least)
 
 

@@ -1,4 +1,4 @@
-"""Continuous jobs over delivered topic dumps return what their batch jobs return."""
+"""Continuous jobs over topic dumps return what their batch jobs return."""
 
 import os
 
@@ -15,13 +15,19 @@ def ended_episodes(spark, base):
     return H.outage_episodes(jobs.link_events(spark, base), ended_only=True)
 
 
+def current_status(spark, base):
+    return H.current_status(jobs.link_events(spark, base)).drop("last_ord")
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("stream,batch", [
     (replay.tumbling_summary_stream, jobs.tumbling_summary_replay),
     (replay.hopping_summary_stream, jobs.hopping_summary_replay),
     (replay.stream_restart_resume, jobs.tumbling_summary_replay),
     (replay.link_decode_stream, jobs.link_decode),
-    (replay.link_status_upsert_stream, jobs.link_status_upsert),
+    (replay.link_status_upsert_stream, current_status),
+    (replay.link_status_upsert, current_status),
+    (replay.window_results_upsert, jobs.tumbling_summary_replay),
     (replay.sliding_alerts_stream, jobs.sliding_alerts_replay),
     (replay.outage_reports_stream, jobs.outage_reports),
     (replay.link_publish_stream, jobs.link_publish),

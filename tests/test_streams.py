@@ -1,67 +1,108 @@
-"""Continuous jobs fed small test-built batches equal their batch replays."""
+"""Continuous jobs return what their batch replays return, whatever the batches, their files and restarts."""
 
-import datetime as dt
 import os
-import tempfile
-import time
 
-from linkpulse import schemas
-from linkpulse.plans import windowed as WD
+import pytest
+from pyspark.sql import functions as F
+
+from linkpulse import jobs, schemas
 from linkpulse.plans import history as H
-from linkpulse.sources import reports as R
-from linkpulse.streaming.reports import EpisodeJob, WindowSummaryJob
+from linkpulse.streaming.ingest import IngestJob
+from linkpulse.streaming.polls import ReportRuleJob
+from linkpulse.streaming.replay import _halves
+from linkpulse.streaming.reports import EpisodeJob, SlidingAlertJob, WindowSummaryJob
+from linkpulse.streaming.tables import AlertTable, LinkStatusTable, WindowResultTable
 from tests.compare import assert_same
+from tests.conftest import data_dir
+
+
+@pytest.fixture(scope="module")
+def base():
+    return os.path.join(data_dir(), "odd")
+
+
+def deal(df, order, folder, parts):
+    """Writes `df` to `parts` files in order; each also repeats some rows of the file before it."""
+    rows = df.toPandas().sort_values(order, kind="stable")
+    size = -(-len(rows) // parts)
+    for i in range(parts):
+        part = rows.iloc[max(0, i * size - 50):(i + 1) * size]
+        df.sparkSession.createDataFrame(part, df.schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("batches,stops", [(1, 1), (4, 2), (20, 1)])
+def test_report_jobs_in_any_batches(spark, base, tmp_path, batches, stops):
+    raw, source = jobs.raw_reports(spark, base), f"file:{tmp_path}/link.status"
+    halves = _halves(raw, "ingest_ts") if stops == 2 else [raw]
+    made = None
+    for half in halves:
+        # Every round starts all jobs anew from their checkpoints.
+        deal(half, ["ingest_ts", "log_partition", "log_offset"], source, batches // stops)
+        ingest = IngestJob(spark, f"{tmp_path}/ingest")
+        ingest.start(source, max_files=1).awaitTermination()
+        made = [WindowSummaryJob(ingest, f"{tmp_path}/tumbling"), WindowSummaryJob(ingest, f"{tmp_path}/hopping", 10_000, 5_000),
+                SlidingAlertJob(ingest, f"{tmp_path}/sliding"), EpisodeJob(ingest, f"{tmp_path}/episodes"),
+                LinkStatusTable(ingest, f"{tmp_path}/status")]
+        for query in [job.start() for job in made]:
+            query.awaitTermination()
+    events = jobs.link_events(spark, base)
+    expected = [jobs.tumbling_summary_replay(spark, base), jobs.hopping_summary_replay(spark, base),
+                jobs.sliding_alerts_replay(spark, base), H.outage_episodes(events, ended_only=True)]
+    for job, frame in zip(made, expected, strict=False):
+        assert_same(job.results().select(*frame.columns), frame.toPandas())
+    status = H.current_status(events).drop("last_ord")
+    assert_same(made[-1].read().select(*status.columns), status.toPandas())
+    assert_same(ingest.rejects(), jobs.link_rejects(spark, base).toPandas())
+
+
+def test_repeats_are_forgotten_after_a_time(spark, base, tmp_path):
+    deal(jobs.raw_reports(spark, base), ["ingest_ts"], f"{tmp_path}/link.status", 5)
+    job = IngestJob(spark, f"{tmp_path}/ingest", repeats_within="1 hour")
+    job.start(f"{tmp_path}/link.status", max_files=1).awaitTermination()
+    expected = jobs.link_decode(spark, base)
+    assert_same(job.decoded().select(*expected.columns), expected.toPandas())
+
+
+@pytest.mark.parametrize("batches", [1, 5])
+def test_poll_rule_in_any_batches(spark, base, tmp_path, batches):
+    raw, source = jobs.raw_polls(spark, base), f"{tmp_path}/polls"
+    deal(raw.withColumn("mixed", F.xxhash64("poll_id")), ["mixed"], source, batches)
+    job = ReportRuleJob(spark, f"{tmp_path}/job")
+    job.start(source, max_files=1).awaitTermination()
+    downs = job.reports()
+    assert downs.where("status = 'UP'").isEmpty()
+    middle = raw.agg(F.timestamp_seconds(F.avg(F.unix_seconds("poll_ts")).cast("long"))).first()[0]
+    job.complete(source, middle).awaitTermination()
+    assert job.reports().where(F.col("status") == "UP").agg(F.max("poll_ts")).first()[0] < middle
+    # A new job from the same checkpoint goes on where the other stopped.
+    job = ReportRuleJob(spark, f"{tmp_path}/job")
+    job.complete(source).awaitTermination()
+    expected = jobs.outage_reports(spark, base)
+    assert_same(job.reports().select(*expected.columns), expected.toPandas())
+    assert_same(job.messages(), jobs.link_publish(spark, base).toPandas())
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_latest_alerts(spark, base, tmp_path, batches):
+    table, source = AlertTable(spark, f"{tmp_path}/table"), f"{tmp_path}/link.sliding"
+    for _ in range(batches):
+        # The same messages again change nothing.
+        jobs.raw_outputs(spark, base).write.mode("append").parquet(source)
+        table.start(source).awaitTermination()
+    messages = jobs.monitor_json_import(spark, base).where("key is not null").toPandas()
+    messages = messages.sort_values(["event_ts", "log_partition", "log_offset"])
+    latest = messages.groupby("key").tail(1).assign(alerts=lambda m: m.key.map(messages.key.value_counts()))
+    columns = ["key", "event_ts", "name", "ip", "down_count", "codes", "status", "alerts"]
+    assert_same(table.read().select(columns), latest[columns])
+
+
+def test_later_delivery_replaces_a_window(spark, tmp_path):
+    def rows(*codes):
+        return spark.createDataFrame([("a", 10 * i, 10 * i + 10, "a", c, 1, 0, 0, "UP") for i, c in enumerate(codes)],
+                                     "key string, window_start_ms long, window_end_ms long, name string, codes string, "
+                                     "up_count long, down_count long, toggle_count long, status string")
 
-T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-
-
-def _rows():
-    # Made-up reports: two links, late arrivals, a repeated record in a later batch.
-    spec = [("a", 2, "UP"), ("a", 12, "DOWN"), ("b", 5, "DOWN"), ("a", 6, "UP"), ("b", 11, "UP"),
-            ("a", 25, "DOWN"), ("a", 14, "DOWN"), ("b", 31, "DOWN"), ("a", 40, "UP"), ("b", 44, "UP")]
-    out = []
-    for i, (k, t, s) in enumerate(spec):
-        payload = f'{{"name":"{k}","ip":"10.0.0.1","code":"{chr(97 + i)}","status":"{s}","bias":0.5}}'
-        out.append(("link.status", 0, i, T0 + dt.timedelta(milliseconds=t * 1000),
-                    T0 + dt.timedelta(seconds=100 + i), k, payload))
-    return out
-
-
-def _write_batches(spark, folder, batches):
-    now = time.time()
-    for i, rows in enumerate(batches):
-        path = os.path.join(folder, f"b{i:02d}.parquet")
-        spark.createDataFrame(rows, schemas.REPORTS).toPandas().to_parquet(path, coerce_timestamps="us")
-        os.utime(path, (now - 100 + i, now - 100 + i))
-
-
-def test_window_stream_equals_replay_and_resumes(spark):
-    rows = _rows()
-    root = tempfile.mkdtemp(prefix="lp-stream-")
-    src = os.path.join(root, "src")
-    os.makedirs(src)
-    _write_batches(spark, src, [rows[:3], rows[3:6]])
-    job_dir = os.path.join(root, "job")
-    WindowSummaryJob(spark, job_dir, 10_000).start(src, max_files=1).awaitTermination()
-    # A later batch after a restart, repeating record 4.
-    now = time.time()
-    p = os.path.join(src, "b02.parquet")
-    spark.createDataFrame(rows[6:] + [rows[4]], schemas.REPORTS).toPandas().to_parquet(p, coerce_timestamps="us")
-    os.utime(p, (now, now))
-    job = WindowSummaryJob(spark, job_dir, 10_000)
-    job.start(src, max_files=1).awaitTermination()
-    ev = R.as_link_events(R.decode(spark.createDataFrame(rows, schemas.REPORTS)))
-    expected = WD.tumbling_summary_replay(ev, 10_000, 0).toPandas()
-    assert_same(job.results(), expected)
-
-
-def test_episode_stream_emits_ended_runs_once(spark):
-    rows = _rows()
-    root = tempfile.mkdtemp(prefix="lp-episodes-")
-    src = os.path.join(root, "src")
-    os.makedirs(src)
-    _write_batches(spark, src, [rows[:2], rows[2:5], rows[5:]])
-    job = EpisodeJob(spark, os.path.join(root, "job"))
-    job.start(src, max_files=1).awaitTermination()
-    ev = R.as_link_events(R.decode(spark.createDataFrame(rows, schemas.REPORTS)))
-    assert_same(job.sink.read(), H.outage_episodes(ev, ended_only=True).toPandas())
+    table = WindowResultTable(spark, f"{tmp_path}/table")
+    for delivered in (rows("x", "y"), rows("x", "z", "w"), rows("x")):
+        table.deliver(delivered)
+    assert table.read().select(schemas.SUMMARY_COLUMNS).orderBy("window_start_ms").collect() == rows("x", "z", "w").collect()

@@ -1,25 +1,19 @@
-"""Strict JSON decoding, late records and sliding windows, and polls that arrive in any order."""
+"""Strict JSON decoding, late records and sliding windows."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkpulse import jobs
 from linkpulse.functions import jsonfields as J
 from linkpulse.operators.windows import once
 from linkpulse.plans import windowed
-from linkpulse.sources import polls as P
-from linkpulse.streaming.polls import ReportRuleJob
-from tests.compare import assert_same
-from tests.conftest import data_dir
 from tests.helpers import link_frame
 
 
 @pytest.mark.parametrize("text,status", [
     ('{"status":"UP"}', "UP"), (' {"status":"UP"}\n', "UP"), ('{"status":"UP","note":1,"note":2}', "UP"),
     ('{"status":"UP"}{"status":"DOWN"}', None), ('{"status":"UP"} x', None), ('{"status":"UP"},7', None),
-    ('{"status":"UP"}]', None), ('{"status":"UP"', None), ("[]", None), ("", None), (None, None)])
+    ('{"status":"UP"}]', None), ('{"status":"UP"},7] trailing', None), ('{"status":"UP"},0]', None), ('{"status":"UP"', None), ("[]", None), ("", None), (None, None)])
 def test_payload_is_one_object(spark, text, status):
     df = once(spark.createDataFrame([(text,)], "t string"), J.parse(F.col("t")).alias("v"))
     ok = J.is_object(F.col("t"), F.col("v"))
@@ -30,19 +24,3 @@ def test_late_record_opens_no_closed_window(spark):
     rows = [("a", 100, "1", "DOWN"), ("z", 200, "2", "DOWN"), ("x", 110, "3", "DOWN"), ("q", 400, "4", "DOWN")]
     got = windowed.sliding_alerts_replay(link_frame(spark, rows), diff_ms=30, threshold=1)
     assert {(r.key, r.window_start_ms) for r in got.collect()} == {("a", 70), ("z", 170)}
-
-
-@pytest.mark.parametrize("batches", [1, 5])
-def test_poll_rule_in_any_batches(spark, tmp_path, batches):
-    base = os.path.join(data_dir(), "odd")
-    raw = P.read_polls(spark, os.path.join(base, "link_polls.parquet")).dropDuplicates(["poll_id"])
-    job, dealt = ReportRuleJob(spark, str(tmp_path)), F.pmod(F.xxhash64("poll_id"), F.lit(batches))
-    for i in range(batches):
-        job.process(raw.where(dealt == i), i)
-    job.finish()
-    first = job.reports.read().count()
-    job.process(raw.limit(0), batches)
-    job.finish()
-    expected = jobs.outage_reports(spark, base)
-    assert_same(job.reports.read().select(*expected.columns), expected.toPandas())
-    assert job.messages.read().count() == first
