@@ -1,8 +1,8 @@
 """Main text of web pages, without page furniture and without site templates.
 
 Elements whose tag or role says what they are (menus, footers, forms) are skipped
-while a page is parsed. Those whose class or id says so (adverts, comments) are left
-out at its end, unless they hold an article or most of the page's text. What looks like content
+while a page is parsed. Forms, and those whose class or id says so (adverts, comments), are
+left out at its end, unless they hold the page's first article or most of its text. What looks like content
 but recurs across a site is found by counting: each subtree is hashed, hashes are
 counted per host, and subtrees on many pages of their host are deleted.
 """
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from linkpulse.llm.work import map_batches, stored
 
-FURNITURE = frozenset("head title script style noscript template nav aside footer form button select textarea "
+FURNITURE = frozenset("head title script style noscript template nav aside footer button select textarea "
                       "iframe object svg canvas dialog menu audio video".split())
 #: Class names and ids that mark page furniture.
 MARKS = frozenset("ad ads advert adverts advertisement advertising sponsored sponsor promo promotion banner sidebar menu "
                   "nav navbar navigation breadcrumb breadcrumbs comment comments disqus replies cookie cookies consent "
                   "notice notification newsletter subscribe signup popup modal overlay share sharing social related "
                   "recommended footer masthead toolbar widget pagination pager".split())
+#: First parts of class names, as in comment-list, that mark reader comments and cookie notices.
+MARK_STEMS = frozenset("comment comments cookie cookies consent".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr img".split())
@@ -44,7 +46,7 @@ class PageParser(HTMLParser):
         self.text: list[str] = []
         self.blocks: list[tuple[str, int]] = []  # text, 2 inside an article, 1 inside main, else 0
         self.subtrees: list[tuple[int, int, int, str]] = []
-        self.marked: list[tuple[int, int]] = []  # blocks of elements without an article whose class or id marks furniture
+        self.marked: list[tuple[int, int, bool]] = []  # blocks of elements without the page's article whose tag, class or id marks furniture
         self.articles = 0
 
     def _depth(self) -> int:
@@ -62,12 +64,13 @@ class PageParser(HTMLParser):
 
     def _close(self) -> None:
         tag, skipped, content, first, articles = self.open.pop()
-        marked = articles == self.articles
+        # An article in a marked element is a comment or teaser if another one began before.
+        marked = articles == self.articles or articles > 0
         digest = content.digest()
         if not skipped and len(self.blocks) > first:
             self.subtrees.append((int.from_bytes(digest, "little", signed=True), first, len(self.blocks), tag))
         if marked:
-            self.marked.append((first, len(self.blocks)))
+            self.marked.append((first, len(self.blocks), articles > 0))
         if self.open:
             # Changing adverts don't make the parts around them differ.
             self.open[-1][2].update(tag.encode() + (b"" if marked else digest))
@@ -88,11 +91,12 @@ class PageParser(HTMLParser):
         skip = (self._skipping() or tag in FURNITURE or tag == "header" and not self._depth()
                 or tag not in ("html", "body", "main") and self._hidden(attrs))
         self.articles += tag == "article" and not skip
-        marked = tag not in ("html", "body", "main", "article") and self._marked(attrs)
+        marked = tag == "form" or tag not in ("html", "body", "main", "article") and self._marked(attrs)
         self.open.append((tag, skip, hashlib.blake2b(digest_size=8), len(self.blocks), self.articles if marked else -1))
 
     def _marked(self, attrs: list[tuple[str, str | None]]) -> bool:
-        return any(name in ("class", "id") and value and not MARKS.isdisjoint(value.lower().split()) for name, value in attrs)
+        names = [n for name, value in attrs if name in ("class", "id") and value for n in value.lower().split()]
+        return any(n in MARKS or n.replace("_", "-").split("-")[0] in MARK_STEMS for n in names)
 
     def _hidden(self, attrs: list[tuple[str, str | None]]) -> bool:
         for name, value in attrs:
@@ -122,7 +126,8 @@ class PageParser(HTMLParser):
         while self.open:
             self._close()
         ends = [0, *accumulate(len(text) for text, _ in self.blocks)]
-        furniture = {i for a, b in self.marked if 2 * (ends[b] - ends[a]) <= ends[-1] for i in range(a, b)}
+        # What follows the start of an article goes whatever its size: there may be more comments than article.
+        furniture = {i for a, b, later in self.marked if later or 2 * (ends[b] - ends[a]) <= ends[-1] for i in range(a, b)}
         part = max((d for i, (_, d) in enumerate(self.blocks) if i not in furniture), default=0)
         place, kept = {}, []
         for i, (text, depth) in enumerate(self.blocks):
@@ -178,8 +183,9 @@ def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.
     counts = (parsed.select(host.alias("host"), F.explode(F.array_distinct("subtrees.digest")).alias("digest"))
               .groupBy("host", "digest").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages))
     templates = counts.join(hosts, "host").where(F.col("n") >= least_share * F.col("host_pages")).select("host", "digest")
-    cuts = (parsed.select("page_id", host.alias("host"), F.inline("subtrees")).join(templates, ["host", "digest"])
-            .groupBy("page_id").agg(F.collect_set(F.struct("first", "end")).alias("cuts")))
+    # Stored first: where cuts are few, Spark then joins them without shuffling the texts.
+    cuts = stored(parsed.select("page_id", host.alias("host"), F.inline("subtrees")).join(templates, ["host", "digest"])
+                  .groupBy("page_id").agg(F.collect_set(F.struct("first", "end")).alias("cuts")), "page-cuts")
     inside = lambda i: F.exists("cuts", lambda c: (c["first"] <= i) & (i < c["end"]))
     left = F.when(F.col("cuts").isNull(), F.col("blocks")).otherwise(F.filter("blocks", lambda _, i: ~inside(i)))
     return parsed.join(cuts, "page_id", "left").select("page_id", "url", F.array_join(left, " ").alias("text"))

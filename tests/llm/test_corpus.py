@@ -212,7 +212,11 @@ def test_page_text(spark):
     "<div class='content has-sidebar'><p>{0}</p></div>", "<article class='post category-social'><p>{0}</p></article>",
     "<div id='page' class='no-sidebar'><article>{0}</article></div>", "<article class='social'>{0}</article>",
     "<div class='widget'><article>{0}</article></div>", "<div class='widget'><p>{0}</p></div><div class='ad'>buy</div>",
-    "<article><div class='ad'>buy</div>{0}</article>",
+    "<article><div class='ad'>buy</div>{0}</article>", "<form action='/'><input><article>{0}</article></form>",
+    "<form><div class='content'><p>{0}</p></div><div class='search-box'><button>go</button></div></form>",
+    "<article>{0}</article><div class='comments'><article>nice post, much longer than the article</article></div>",
+    "<div><p>{0}</p></div><ol class='comment-list'><li>nice</li></ol><div class='cookie-notice'>we eat</div>",
+    "<article>{0}</article><section class='related'><article>Another article</article></section>",
     "<div><p>{0}</p><span class='ad'>buy</span></div><div class='comments'><p>nice</p></div>"])
 def test_class_names_of_a_layout_keep_the_article(page):
     assert pages.parse_page(page.format("The whole article."))[0] == ["The whole article."]
