@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from linkpulse import session as S
 from linkpulse.plans import alerts as A
 from linkpulse.plans import approx as X
+from linkpulse.plans import diagnosis as D
 from linkpulse.plans import history as H
 from linkpulse.plans import polls as PL
 from linkpulse.plans import quality as QL
@@ -43,8 +44,8 @@ def link_events(spark: SparkSession, base: str) -> DataFrame:
 # --- ingest -----------------------------------------------------------------
 
 def link_decode(spark, base, folder: str | None = None):
-    """Writes the decoded table and the quarantine to `folder` and returns the decoded table."""
-    decoded, _, _ = QL.ingest(raw_reports(spark, base), f"{folder or S.job_dir(spark, 'reports')}/records")
+    """Writes the decoded table, the quarantine and their counts to `folder` and returns the decoded table."""
+    decoded, _, _ = QL.ingest(raw_reports(spark, base), folder or S.job_dir(spark, "reports"))
     return decoded
 
 
@@ -278,8 +279,38 @@ def poll_to_alert_topics(spark, base, topics: str | None = None):
     S.stored(poll_rejects(spark, base), "poll-rejects", topics)
     kept = S.stored(outage_reports(spark, base), "kept-polls", topics)
     ev = R.as_link_events(R.decode(S.stored(PL.status_topic(kept), "link.status", topics)), 3_600_000_000)
-    results = {"link.tumbling": A.summary_export(WD.tumbling_summary(ev, 600_000)),
-               "link.hopping": A.summary_export(WD.hopping_summary(ev, 600_000, 300_000)),
-               "link.sliding": A.monitor_export(WD.sliding_alerts(ev, 1_800_000, 0, 20))}
-    return reduce(DataFrame.unionByName, [S.stored(rows, topic, topics).select(F.lit(topic).alias("topic"), "*")
-                                          for topic, rows in results.items()])
+    return _published(topics, WD.tumbling_summary(ev, 600_000), WD.hopping_summary(ev, 600_000, 300_000),
+                      WD.sliding_alerts(ev, 1_800_000, 0, 20)).select(
+        "topic", F.col("msg_key").alias("key"), "window_start_ms", "window_end_ms", F.col("payload").alias("value"))
+
+
+def _published(topics: str, tumbling: DataFrame, hopping: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Writes the results as messages to their topics' folders in `topics` and returns them with their window bounds."""
+    values = {"link.tumbling": A.summary_export(tumbling), "link.hopping": A.summary_export(hopping),
+              "link.sliding": A.monitor_export(alerts)}
+    return reduce(DataFrame.unionByName, [
+        S.stored(A.topic_messages(S.stored(rows, topic), topic), topic, topics) for topic, rows in values.items()])
+
+
+def result_topic_messages(spark, base, topics: str | None = None):
+    """Writes summaries and alerts to their topics and reads them back as any consumer of the topics would."""
+    topics = topics or S.job_dir(spark, "topics")
+    ev = S.stored(link_events(spark, base), "events")
+    _published(topics, WD.tumbling_summary(ev), WD.hopping_summary(ev), WD.sliding_alerts(ev))
+    return O.read_outputs(spark, f"{topics}/link.*")
+
+
+# --- how far alerts can be trusted --------------------------------------------
+
+def alert_context(spark, base):
+    return D.alert_context(monitor_json_import(spark, base), summary_json_import(spark, base).where("topic = 'link.tumbling'"))
+
+
+def alert_detection_delay(spark, base):
+    ev = S.stored(link_events(spark, base), "events")
+    return D.alert_detection_delay(S.stored(H.outage_episodes(ev), "episodes"), S.stored(WD.sliding_alerts(ev), "alerts"))
+
+
+def lost_recoveries(spark, base):
+    return D.lost_recoveries(S.stored(link_events(spark, base).select(
+        "key", "ts", "t_ms", "ord", "status", "log_partition", "log_offset"), "events"))

@@ -11,13 +11,17 @@ column monotone in the order, e.g. ingest time in whole minutes):
 3. the summary is joined back on (group, slice) to carry values across
    slice boundaries.
 
-`part` may be empty for one scan across all keys (stream time).
+`part` may be empty for one scan across all keys (stream time). Its slices are
+then scanned in blocks, and only the blocks together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+#: Slices in a block of a scan across all keys.
+SLICES = 4096
+
 
 def _w(cols: list[str]):
     return Window.partitionBy(*cols) if cols else Window.partitionBy()
@@ -59,8 +63,18 @@ def with_running(df: DataFrame, part: list[str], order: str, slice_col: str,
     w_in = _w(part + [slice_col]).orderBy(order).rowsBetween(Window.unboundedPreceding, upper)
     local = df.withColumn("_run", agg("_val").over(w_in))
     tot = df.groupBy(*part, slice_col).agg(agg("_val").alias("_tot"))
-    w_s = _w(part).orderBy(slice_col).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tot.select(*part, slice_col, agg("_tot").over(w_s).alias("_carry"))
+    before = lambda w, order: w.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    if part:
+        carry = tot.select(*part, slice_col, agg("_tot").over(before(_w(part), slice_col)).alias("_carry"))
+    else:
+        # Slices of the whole history: first inside blocks, then one row for each block.
+        tot = tot.withColumn("_block", F.floor(F.col(slice_col) / SLICES))
+        blocks = tot.groupBy("_block").agg(agg("_tot").alias("_sum"))
+        blocks = blocks.select("_block", agg("_sum").over(before(_w([]), "_block")).alias("_above"))
+        inside = agg("_tot").over(before(_w(["_block"]), slice_col))
+        add = (lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))) if how == "sum" else F.greatest
+        carry = (tot.withColumn("_inside", inside).join(blocks, "_block")
+                 .select(slice_col, add(F.col("_inside"), F.col("_above")).alias("_carry")))
     out = local.join(carry, part + [slice_col], "left")
     if how == "sum":
         res = F.coalesce(F.col("_run"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))

@@ -64,6 +64,22 @@ def summary_export(summaries: DataFrame) -> DataFrame:
                                           F.col("status")).alias("value"))
 
 
+def topic_messages(values: DataFrame, topic: str, partitions: int = 8) -> DataFrame:
+    """Keyed JSON values as complete messages of `topic`, with window bounds beside them.
+
+    A link's messages share a partition and follow each other by window end. Offsets
+    have no gaps; they are counted in parallel, by hours of the window end. `values` is
+    read several times.
+    """
+    rows = values.withColumns({
+        "log_partition": F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"),
+        "place": F.struct("window_end_ms", "key", "window_start_ms"), "hour": F.floor(F.col("window_end_ms") / INCIDENT_SLICE_MS)})
+    numbered = with_running(rows, ["log_partition"], "place", "hour", F.lit(1).cast("long"), "number")
+    return numbered.select(F.lit(topic).alias("topic"), "log_partition", (F.col("number") - 1).alias("log_offset"),
+                           F.timestamp_millis("window_end_ms").alias("event_ts"), F.col("key").alias("msg_key"),
+                           F.col("value").alias("payload"), "window_start_ms", "window_end_ms")
+
+
 def monitor_export(alerts: DataFrame) -> DataFrame:
     return alerts.select("key", "window_start_ms", "window_end_ms",
                          monitor_value(F.col("name"), F.col("ip"), F.col("down_count"), F.col("codes"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from linkpulse.operators import lateness as L
@@ -41,33 +40,13 @@ def distinct_links_hourly(decoded: DataFrame) -> DataFrame:
                         F.approx_count_distinct("key", DISTINCT_RSD).alias("keys_est")))
 
 
-def _local_candidates(share: float):
-    def run(batches):
-        counts: pd.Series | None = None
-        for b in batches:
-            vc = b["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        total = counts.sum()
-        hot = counts[counts >= share * total]
-        yield pd.DataFrame({"key": hot.index.astype(object)})
-    return run
-
-
 def hot_links(decoded: DataFrame, share: float = 0.01) -> DataFrame:
-    """Keys holding at least `share` of all valid records, with exact counts.
+    """Keys holding at least `share` of all valid records.
 
-    A key with a share s of all records has a share of at least s in some
-    input partition, so each partition proposes its locally frequent keys
-    (at most 1/share per partition, no shuffle). Only the candidates, a
-    table bounded by 1/share times the partition count, are broadcast and
-    counted exactly.
+    Counts are exact: they are summed up before the shuffle, so a plain count costs
+    no more than a sketch. Only the number of records of each key is read again for the total.
     """
-    keys = decoded.select("key")
-    cands = keys.mapInPandas(_local_candidates(share), "key string").distinct()
-    n = keys.select(F.count(F.lit(1))).scalar()
-    counted = (keys.join(F.broadcast(cands), "key", "left_semi")
-                   .groupBy("key").agg(F.count("*").alias("records_est")))
-    return (counted.where(F.col("records_est") >= F.lit(share) * n)
-                   .withColumn("share_est", F.col("records_est") / n))
+    counts = decoded.groupBy("key").agg(F.count("*").alias("records_est"))
+    total = counts.select(F.sum("records_est")).scalar()
+    return (counts.where(F.col("records_est") >= F.lit(share) * total)
+            .withColumn("share_est", F.col("records_est") / total))

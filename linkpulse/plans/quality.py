@@ -26,16 +26,21 @@ def observe_ingest(records: DataFrame, name: str = "ingest") -> tuple[DataFrame,
     return tapped, obs
 
 
-def ingest(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, dict]:
-    """Decodes the topic in one pass and writes it to `folder`, refused records apart.
+def ingest(raw: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decodes the topic in one pass and writes it to `folder`/records, refused records apart.
 
-    Returns the decoded table, the quarantine and the delivery metrics.
+    Returns the decoded table, the quarantine and the delivery metrics, a table of one
+    row that is written to `folder`/metrics.
     """
     tapped, metrics = observe_ingest(R.split_records(R.distinct_records(raw)))
     tapped = tapped.withColumn("refused", F.col("reason").isNotNull())
-    tapped.write.partitionBy("refused").parquet(folder)
-    records = raw.sparkSession.read.schema(tapped.schema).parquet(folder)
-    return (R.decoded_columns(records.where(~F.col("refused"))), R.reject_columns(records.where("refused")), metrics.get)
+    spark = raw.sparkSession
+    tapped.write.partitionBy("refused").parquet(f"{folder}/records")
+    records = spark.read.schema(tapped.schema).parquet(f"{folder}/records")
+    counts = "records long, valid long, rejected long, max_event_ts timestamp"
+    spark.createDataFrame([tuple(metrics.get.values())], counts).write.parquet(f"{folder}/metrics")
+    return (R.decoded_columns(records.where(~F.col("refused"))), R.reject_columns(records.where("refused")),
+            spark.read.schema(counts).parquet(f"{folder}/metrics"))
 
 
 def quarantine_summary(raw: DataFrame) -> DataFrame:

@@ -91,11 +91,10 @@ def link_publish_stream(spark: SparkSession, base: str) -> DataFrame:
     return _reported(spark, base).messages()
 
 
-def window_apps_entry(spark: SparkSession, base: str) -> DataFrame:
-    """Runs every window job of the settings table side by side; returns the messages for their sink topics."""
+def _window_apps(spark: SparkSession, base: str, ingest: IngestJob) -> DataFrame:
     settings = apps.read_settings(spark, os.path.join(base, "app_settings.parquet"))
     sinks = {row["app_id"]: row["sink_topic"] for row in settings.collect()}
-    built = apps.build_jobs(settings, {"link.status": _ingested(spark, base)}, job_dir(spark, "apps"))
+    built = apps.build_jobs(settings, {"link.status": ingest}, job_dir(spark, "apps"))
     for query in [job.start() for job in built.values()]:
         query.awaitTermination()
     return reduce(DataFrame.unionByName, [
@@ -103,6 +102,24 @@ def window_apps_entry(spark: SparkSession, base: str) -> DataFrame:
         for app, job in built.items()])
 
 
+def window_apps_entry(spark: SparkSession, base: str) -> DataFrame:
+    """Runs every window job of the settings table side by side; returns the messages for their sink topics."""
+    return _window_apps(spark, base, _ingested(spark, base))
+
+
+def window_job_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the window jobs and writes what each took in and sent out per hour to a metrics table."""
+    ingest = _ingested(spark, base)
+    messages = _window_apps(spark, base, ingest)
+    apps_ = apps.read_settings(spark, os.path.join(base, "app_settings.parquet")).select("app_id")
+    hour = lambda ms: F.timestamp_millis(F.floor(ms / 3_600_000) * 3_600_000).alias("hour_start")
+    taken = ingest.decoded().groupBy(hour(F.unix_millis("ts"))).agg(F.count("*").alias("records_in"))
+    sent = messages.groupBy("app_id", hour(F.col("window_end_ms"))).agg(F.count("*").alias("messages_out"))
+    # One row per job and hour on either side.
+    counts = apps_.join(taken).join(sent, ["app_id", "hour_start"], "full").fillna(0, ["records_in", "messages_out"])
+    return stored(counts.select("app_id", "hour_start", "records_in", "messages_out"), "window-metrics")
+
+
 # --- merged tables ----------------------------------------------------------
 
 def link_status_upsert(spark: SparkSession, base: str) -> DataFrame:
