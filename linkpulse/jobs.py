@@ -41,6 +41,11 @@ def link_events(spark: SparkSession, base: str) -> DataFrame:
     return R.as_link_events(R.decode(raw_reports(spark, base)))
 
 
+def stored_events(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded events, written once: most jobs read them several times, such as for windows and for the stream time."""
+    return S.stored(link_events(spark, base), "events")
+
+
 # --- ingest -----------------------------------------------------------------
 
 def link_decode(spark, base, folder: str | None = None):
@@ -76,35 +81,35 @@ def partition_disorder(spark, base):
 # --- windowed summaries and alerts -------------------------------------------
 
 def tumbling_summary(spark, base):
-    return WD.tumbling_summary(link_events(spark, base), 10_000, 0)
+    return WD.tumbling_summary(stored_events(spark, base), 10_000, 0)
 
 
 def tumbling_summary_hourly(spark, base):
-    return WD.tumbling_summary(link_events(spark, base), 3_600_000, 0)
+    return WD.tumbling_summary(stored_events(spark, base), 3_600_000, 0)
 
 
 def hopping_summary(spark, base):
-    return WD.hopping_summary(link_events(spark, base), 10_000, 5_000, 0)
+    return WD.hopping_summary(stored_events(spark, base), 10_000, 5_000, 0)
 
 
 def session_summary(spark, base):
-    return WD.session_summary(link_events(spark, base), 10_000)
+    return WD.session_summary(stored_events(spark, base), 10_000)
 
 
 def sliding_monitor_all(spark, base):
-    return WD.sliding_monitor(link_events(spark, base), 30_000, 0)
+    return WD.sliding_monitor(stored_events(spark, base), 30_000, 0)
 
 
 def sliding_alerts(spark, base):
-    return WD.sliding_alerts(link_events(spark, base), 30_000, 0, 20)
+    return WD.sliding_alerts(stored_events(spark, base), 30_000, 0, 20)
 
 
 def sliding_alerts_code_defaults(spark, base):
-    return WD.sliding_alerts(link_events(spark, base), 10_000, 1_000, 25)
+    return WD.sliding_alerts(stored_events(spark, base), 10_000, 1_000, 25)
 
 
 def flap_alerts(spark, base):
-    return WD.flap_alerts(link_events(spark, base), 60_000, 0, 5)
+    return WD.flap_alerts(stored_events(spark, base), 60_000, 0, 5)
 
 
 def top_flapping_links(spark, base):
@@ -122,46 +127,46 @@ def sliding_alerts_threshold_sweep(spark, base):
 # --- replays of the stream's lateness rule -----------------------------------
 
 def tumbling_summary_replay(spark, base):
-    return WD.tumbling_summary_replay(link_events(spark, base), 10_000, 0)
+    return WD.tumbling_summary_replay(stored_events(spark, base), 10_000, 0)
 
 
 def open_window_state(spark, base):
-    return WD.tumbling_summary_replay(link_events(spark, base), 10_000, 0, open_windows=True)
+    return WD.tumbling_summary_replay(stored_events(spark, base), 10_000, 0, open_windows=True)
 
 
 def hopping_summary_replay(spark, base):
-    return WD.hopping_summary_replay(link_events(spark, base), 10_000, 5_000, 0)
+    return WD.hopping_summary_replay(stored_events(spark, base), 10_000, 5_000, 0)
 
 
 def sliding_alerts_replay(spark, base):
-    return WD.sliding_alerts_replay(link_events(spark, base), 30_000, 0, 20)
+    return WD.sliding_alerts_replay(stored_events(spark, base), 30_000, 0, 20)
 
 
 def tumbling_update_stream(spark, base):
-    return WD.tumbling_updates(link_events(spark, base), 10_000, 0)
+    return WD.tumbling_updates(stored_events(spark, base), 10_000, 0)
 
 
 def late_record_audit(spark, base, folder: str | None = None):
     """Writes the dropped records beside the window results and returns them."""
-    return S.stored(WD.late_records(link_events(spark, base)), "late-records", folder)
+    return S.stored(WD.late_records(stored_events(spark, base)), "late-records", folder)
 
 
 def ordered_fold(spark, base):
-    return WD.status_trails(link_events(spark, base))
+    return WD.status_trails(stored_events(spark, base))
 
 
 def tumbling_replay_per_partition(spark, base):
-    return WD.tumbling_replay_per_partition(link_events(spark, base), 10_000, 0)
+    return WD.tumbling_replay_per_partition(stored_events(spark, base), 10_000, 0)
 
 
 # --- whole-history reports --------------------------------------------------
 
 def status_transitions(spark, base):
-    return H.status_transitions(link_events(spark, base))
+    return H.status_transitions(stored_events(spark, base))
 
 
 def outage_episodes(spark, base):
-    return H.outage_episodes(link_events(spark, base))
+    return H.outage_episodes(stored_events(spark, base))
 
 
 def link_mttr(spark, base):
@@ -177,25 +182,25 @@ def concurrent_outages_hourly(spark, base):
 
 
 def max_down_streak_daily(spark, base):
-    return H.max_down_streak_daily(link_events(spark, base))
+    return H.max_down_streak_daily(stored_events(spark, base))
 
 
 # --- approximate reports ----------------------------------------------------
 
 def ingest_delay_quantiles(spark, base):
-    return X.ingest_delay_quantiles(link_events(spark, base))
+    return X.ingest_delay_quantiles(stored_events(spark, base))
 
 
 def lateness_quantiles(spark, base):
-    return X.lateness_quantiles(link_events(spark, base))
+    return X.lateness_quantiles(stored_events(spark, base))
 
 
 def distinct_links_hourly_approx(spark, base):
-    return X.distinct_links_hourly(link_events(spark, base))
+    return X.distinct_links_hourly(stored_events(spark, base))
 
 
 def hot_links_approx(spark, base):
-    return X.hot_links(link_events(spark, base), 0.01)
+    return X.hot_links(stored_events(spark, base), 0.01)
 
 
 # --- polls ------------------------------------------------------------------
@@ -295,7 +300,7 @@ def _published(topics: str, tumbling: DataFrame, hopping: DataFrame, alerts: Dat
 def result_topic_messages(spark, base, topics: str | None = None):
     """Writes summaries and alerts to their topics and reads them back as any consumer of the topics would."""
     topics = topics or S.job_dir(spark, "topics")
-    ev = S.stored(link_events(spark, base), "events")
+    ev = stored_events(spark, base)
     _published(topics, WD.tumbling_summary(ev), WD.hopping_summary(ev), WD.sliding_alerts(ev))
     return O.read_outputs(spark, f"{topics}/link.*")
 
@@ -307,7 +312,7 @@ def alert_context(spark, base):
 
 
 def alert_detection_delay(spark, base):
-    ev = S.stored(link_events(spark, base), "events")
+    ev = stored_events(spark, base)
     return D.alert_detection_delay(S.stored(H.outage_episodes(ev), "episodes"), S.stored(WD.sliding_alerts(ev), "alerts"))
 
 

@@ -49,22 +49,16 @@ def session_summary(ev: DataFrame, gap_ms: int = 10_000, grace_ms: int = 0) -> D
 
 
 def sliding_monitor(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int = 0,
-                    final_only: bool = True, least_downs: int = 0) -> DataFrame:
-    """Every sliding window with its trailing DOWN streak, codes and last values.
-
-    Windows that can't hold `least_downs` DOWN records may be missing.
-    """
-    folded = W.fold(W.sliding_members(ev, diff_ms, least_downs=least_downs), GROUP, toggles=False)
-    if final_only:
-        folded = W.closed(folded, grace_ms, W.stream_time(ev))
-    return folded.select("key", "window_start_ms", "window_end_ms", "name", "ip",
-                         F.col("streak").alias("down_count"), "codes", "status")
+                    final_only: bool = True) -> DataFrame:
+    """Every sliding window with its trailing DOWN streak, codes and last values."""
+    folded = W.sliding_folds(ev, diff_ms)
+    return W.closed(folded, grace_ms, W.stream_time(ev)) if final_only else folded
 
 
 def sliding_alerts(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int = 0,
                    threshold: int = 20) -> DataFrame:
     """Closed sliding windows whose trailing DOWN streak is at least threshold."""
-    return sliding_monitor(ev, diff_ms, grace_ms, least_downs=threshold).where(F.col("down_count") >= F.lit(threshold))
+    return sliding_monitor(ev, diff_ms, grace_ms).where(F.col("down_count") >= F.lit(threshold))
 
 
 def flap_alerts(ev: DataFrame, size_ms: int = 60_000, grace_ms: int = 0, min_toggles: int = 5) -> DataFrame:
@@ -117,14 +111,8 @@ def sliding_alerts_replay(ev: DataFrame, diff_ms: int = 30_000, grace_ms: int =
     has passed that.
     """
     from linkpulse.operators import lateness as L
-    ev = L.with_stream_time(ev)
-    members = L.counted(W.sliding_members(ev, diff_ms, grace_ms, threshold), grace_ms, inclusive_end=True)
-    folded = W.fold(members, GROUP, toggles=False)
-    st = ev.select(F.max("t_ms")).scalar()
-    return (W.closed(folded, grace_ms + 1, st)
-            .select("key", "window_start_ms", "window_end_ms", "name", "ip",
-                    F.col("streak").alias("down_count"), "codes", "status")
-            .where(F.col("down_count") >= F.lit(threshold)))
+    folded = W.sliding_folds(L.with_stream_time(ev), diff_ms, grace_ms)
+    return W.closed(folded, grace_ms + 1, W.stream_time(ev)).where(F.col("down_count") >= F.lit(threshold))
 
 
 def tumbling_updates(ev: DataFrame, size_ms: int = 10_000, grace_ms: int = 0) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from linkpulse import jobs
 from linkpulse.sql import oracle_queries
+from linkpulse.streaming import replay
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 
@@ -17,5 +18,6 @@ SQL = oracle_queries()
 def test_job_matches_sql(spark, name, scale):
     base = os.path.join(data_dir(), scale)
     expected = duck(base).sql(SQL[name]).df()
-    got = getattr(jobs, name)(spark, base)
+    got = getattr(jobs, name, None) or getattr(replay, name)
+    got = got(spark, base)
     assert_same(got, expected)
