@@ -111,12 +111,13 @@ def window_job_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Runs the window jobs and writes what each took in and sent out per hour to a metrics table."""
     ingest = _ingested(spark, base)
     messages = _window_apps(spark, base, ingest)
-    apps_ = apps.read_settings(spark, os.path.join(base, "app_settings.parquet")).select("app_id")
+    settings = apps.read_settings(spark, os.path.join(base, "app_settings.parquet")).collect()
+    every_app = F.explode(F.array(*(F.lit(row["app_id"]) for row in settings))).alias("app_id")
     hour = lambda ms: F.timestamp_millis(F.floor(ms / 3_600_000) * 3_600_000).alias("hour_start")
     taken = ingest.decoded().groupBy(hour(F.unix_millis("ts"))).agg(F.count("*").alias("records_in"))
     sent = messages.groupBy("app_id", hour(F.col("window_end_ms"))).agg(F.count("*").alias("messages_out"))
     # One row per job and hour on either side.
-    counts = apps_.join(taken).join(sent, ["app_id", "hour_start"], "full").fillna(0, ["records_in", "messages_out"])
+    counts = taken.select(every_app, "*").join(sent, ["app_id", "hour_start"], "full").fillna(0, ["records_in", "messages_out"])
     return stored(counts.select("app_id", "hour_start", "records_in", "messages_out"), "window-metrics")
 
 

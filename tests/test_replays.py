@@ -46,3 +46,7 @@ def test_window_jobs_write_to_their_sink_topics(spark):
     assert {tuple(r) for r in got.select("app_id", "sink_topic").distinct().collect()} <= {
         tuple(r) for r in settings.select("app_id", "sink_topic").collect()}
     assert got.where("key is null or value is null").isEmpty() and not got.isEmpty()
+    counts = replay.window_job_metrics(spark, base).groupBy("app_id").sum("records_in", "messages_out").collect()
+    sent = {r.app_id: r["count"] for r in got.groupBy("app_id").count().collect()}
+    assert {r[0]: r[2] for r in counts} == {r.app_id: sent.get(r.app_id, 0) for r in settings.collect()}
+    assert {r[1] for r in counts} == {jobs.link_events(spark, base).count()}
