@@ -3,9 +3,9 @@
 The mix is cut into shards of equal-sized blocks. Sainte-Laguë apportionment
 (seats go to the highest quotients target / (2 k + 1)) says how many blocks of
 each shard belong to each source. A source fills its blocks from its documents
-in a seeded order, and starts again from the first when it runs out, so a
-source's part differs from its target by about half a block. Blocks stay small
-however large the table is, and a source that wants less than a block gives just that.
+in a seeded order, and starts again from the first when it runs out. Its last
+block ends at its target, so that small sources also give what they should.
+Blocks stay small however large the table is.
 """
 
 from __future__ import annotations
@@ -89,8 +89,9 @@ def _taken(rows: DataFrame, weights: tuple[int, ...], seed: int, blocks: int | N
     blocks = blocks or block_count(total)
     quotas = shard_quotas(targets, blocks).groupBy("source_no").agg(F.sum("quota").alias("quota"))
     block = total / blocks
-    words = F.when(F.coalesce("quota", F.lit(0)) > 1, F.round(F.col("quota") * block)).otherwise(
-        F.ceil(F.least(F.lit(float(block)), "target")))
+    # A source fills all blocks but its last, which ends at the target: at most one block more or less.
+    quota = F.coalesce("quota", F.lit(0))
+    words = F.round(F.greatest((quota - 1) * block, F.least((quota + 1) * block, F.col("target"))))
     words = F.least(words, F.col("source_size") * MOST_REPEATS)
     parts = stored(targets.join(quotas, "source_no", "left").withColumn("words", words.cast("long")), "parts")
 

@@ -159,6 +159,29 @@ def test_mix_meets_targets(docs):
     assert all(r.text == TEXTS[r.doc_id] and r.n_chars == len(r.text) for r in got)
 
 
+def water_filled(sizes, most=3):
+    """Targets by weight, capped one after another until none is above its limit."""
+    weights, targets, capped = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes))}, {}, set()
+    while True:
+        left = sum(sizes.values()) - sum(most * sizes[s] for s in capped)
+        free = sum(w for s, w in weights.items() if s not in capped)
+        targets = {s: most * sizes[s] if s in capped else left * w / free for s, w in weights.items()}
+        above = {s for s, t in targets.items() if s not in capped and t > most * sizes[s]}
+        if not above:
+            return targets
+        capped |= above
+
+
+@pytest.mark.parametrize("blocks", [8, 16, 300])
+def test_sources_meet_recomputed_targets_in_coarse_blocks(spark, blocks):
+    sizes = {"a": 40, "b": 700, "c": 90, "d": 15, "e": 330, "f": 800, "g": 5, "h": 1200}
+    rows = [(i, prose(5, i), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 5))]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), blocks=blocks).groupBy("source").agg(
+        F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    for r in got:
+        assert r.target == pytest.approx(water_filled(sizes)[r.source]) and abs(r.taken - r.target) <= 1
+
+
 def test_small_sources_stay_in_a_large_mix(spark):
     rows = [(i, prose(100, i), "large") for i in range(100)] + [(1000 + i, "three small words", f"site {i}") for i in range(20)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
