@@ -64,7 +64,7 @@ def hopping(ev: DataFrame, size_ms: int, advance_ms: int) -> DataFrame:
               .drop("_k"))
 
 
-def sliding_members(ev: DataFrame, diff_ms: int, open_grace_ms: int | None = None, least_downs: int = 0) -> DataFrame:
+def sliding_members(ev: DataFrame, diff_ms: int, open_grace_ms: int | None = None) -> DataFrame:
     """One row per (window, member) of the record-anchored sliding windows.
 
     The range condition is turned into an equi-join on (key, bucket) with
@@ -72,9 +72,7 @@ def sliding_members(ev: DataFrame, diff_ms: int, open_grace_ms: int | None = Non
     and floor(s/diff) + 1 only, so each candidate pair is produced once and
     the hot link is spread over its time buckets instead of one task.
     With `open_grace_ms`, a record (with its stream time st_ms) anchors only
-    windows that were still open when it arrived. Windows that can't hold
-    `least_downs` DOWN records, judged by the counts of the buckets they touch,
-    are left out before records are paired with them.
+    windows that were still open when it arrived.
     """
     if diff_ms <= 0:
         raise ValueError("time difference must be positive")
@@ -86,13 +84,6 @@ def sliding_members(ev: DataFrame, diff_ms: int, open_grace_ms: int | None = Non
         starts = (ev.select("key", "st_ms", begins.alias("window_start_ms"))
                     .where(F.col("window_start_ms") + d + F.lit(open_grace_ms) >= F.col("st_ms"))
                     .select("key", "window_start_ms").distinct())
-    if least_downs > 0:
-        bucket = F.floor(F.col("t_ms") / d).cast("long")
-        busy = (ev.where(folds.is_down(F.col("status"))).groupBy("key", bucket.alias("_at")).agg(F.count("*").alias("_n"))
-                  .select("key", "_n", F.explode(F.array(F.col("_at"), F.col("_at") - 1)).alias("_first"))
-                  .groupBy("key", "_first").agg(F.sum("_n").alias("_n")).where(F.col("_n") >= F.lit(least_downs)))
-        starts = (starts.withColumn("_first", F.floor(F.col("window_start_ms") / d).cast("long"))
-                        .join(busy, ["key", "_first"], "left_semi").drop("_first"))
     wins = starts.withColumn("_b", F.explode(F.array(F.floor(F.col("window_start_ms") / d).cast("long"),
                                                      F.floor(F.col("window_start_ms") / d).cast("long") + 1)))
     recs = ev.withColumn("_b", F.floor(F.col("t_ms") / d).cast("long"))

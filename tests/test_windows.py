@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from linkpulse.operators import windows as W
+from linkpulse.operators.folding import ordered_fold
 from linkpulse.plans import windowed as WD
 from tests.helpers import codes, link_frame, spec
 
@@ -93,3 +95,12 @@ def test_invalid_parameters_rejected(spark):
         WD.hopping_summary(ev, 10, 20)
     with pytest.raises(ValueError):
         WD.sliding_monitor(ev, 0)
+
+
+def test_members_and_folds_of_sliding_windows_agree(spark):
+    times = [0, 3, 9, 10, 11, 10, 25, 40, 41, 39, 60]
+    ev = link_frame(spark, [("k", t, chr(97 + i), "DOWN" if i % 3 else "UP") for i, t in enumerate(times)])
+    group = ["key", "window_start_ms", "window_end_ms"]
+    joined = ordered_fold(W.sliding_members(ev, 10), group, ["code"], {"codes": ("", lambda codes, r: codes + r[0], "string")})
+    folded = W.sliding_folds(ev, 10).select(*group, "codes")
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, folded.collect()))
