@@ -1,38 +1,43 @@
 """Hierarchical Pitman-Yor language model, learned from a corpus and used to score its texts.
 
-Restaurants form a tree. One restaurant per frequent previous word seats the
-words that follow it; all share a parent, which shares its own parent (a uniform
-choice). A new table in a context sends one customer to the parent. Words outside
-the menu of frequent words are one dish there; which of them is served is decided
-by a restaurant of their own. Seatings are resampled in Gibbs sweeps, and the
-predictive probabilities of the sweeps after burn-in are averaged.
-
-The counts come from all training texts and are summed in Spark. Only the
-restaurants' probabilities (a matrix of fixed size) and the counts of the most
-frequent words travel to the tasks that score; all other words are looked up by
-a join.
+Restaurants form a tree. One restaurant per previous word seats the words that
+follow it; all share a parent, which shares its own parent (a uniform choice). A
+new table in a context sends one customer to the parent, so a word is likely in
+new places if it follows many different words.
+
+All word pairs are counted, in one shuffle that also keeps where each pair
+occurs, so that texts are scored from the same table. How many tables a word has
+in a restaurant depends on its customers there and on its pull (the weight of a
+new table). Words alike in both are seated alike, so Gibbs sampling runs once for
+each class of customers and pull, and pairs look their mean tables up. Each sweep
+seats all pairs by the pulls that the last one left.
+
+Frequent words are numbered, and their few values travel to all tasks; those of
+all other words are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkpulse.llm.text import pieces, word_hashes
 from linkpulse.llm.work import map_batches, stored
 
-#: Dishes that context restaurants tell apart, and previous words with a restaurant of their own.
-MENU, CONTEXTS = 1 << 13, 126
-#: Words whose counts travel with the model.
-KNOWN = 400_000
-SWEEPS, BURN_IN = 12, 4
-#: Stands for the end of a text, as a word.
+#: Words whose values travel to all tasks; of these, pairs of the first FREQUENT are counted in PARTS parts.
+KNOWN, FREQUENT, PARTS = 1 << 18, 512, 64
+#: Sweeps over all pairs, and the weight of a new table in an empty restaurant.
+SWEEPS, STRENGTH = 3, 1.0
+#: Up to so many customers each number is a class of its own; beyond, four classes for each doubling.
+EXACT, CLASSES = 24, 24 + 4 * 42
+#: Classes of pull: half powers of two, from 2 ** -30 to 2 ** 20.
+LOWEST, PULLS = -60, 101
+#: Stands for the end of a text, as a word. It is also what precedes a text's first word.
 END = np.int64(-1)
 
 
@@ -55,154 +60,166 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 class Menu:
-    """Numbers of the frequent words, by falling count; all others share the number after the last."""
+    """Keys of words: the frequent ones are numbered by falling count, all others keep their hash."""
 
     def __init__(self, words: np.ndarray):
         order = np.argsort(words)
-        self.words, self.numbers, self.size = words[order], order, len(words)
+        self.words, self.numbers = words[order], order
 
-    def numbered(self, words: np.ndarray) -> np.ndarray:
-        if not self.size:
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), self.size - 1)
-        return np.where(self.words[at] == words, self.numbers[at], self.size)
+    def keys(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return words
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.numbers[at], words)
 
-    def cells(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """For each token, context * (size + 1) + dish. Context 0 is a text's start, 1 any other word."""
-        dish = self.numbered(words)
-        context = np.empty_like(dish)
-        context[1:] = np.where(dish[:-1] < CONTEXTS, dish[:-1] + 2, 1)
-        context[starts[:-1]] = 0
-        return context * (self.size + 1) + dish
 
+_PAIRS = "row long, doc_id long, held_out boolean, context long, word long, times int"
 
-def count_cells(texts: DataFrame, menu: Menu) -> DataFrame:
-    """cell (context and dish) and n over all tokens; at most (CONTEXTS + 2) * (MENU + 1) rows."""
+
+def document_pairs(rows: DataFrame, menu) -> DataFrame:
+    """Each document's distinct pairs of a word and the one before it; the pair that ends a text has its doc_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((CONTEXTS + 2) * (menu.size + 1), np.int64)
         for batch in batches:
-            for a, b in pieces(batch.column(0)):
-                cells, n = np.unique(menu.cells(*text_tokens(batch.column(0).slice(a, b - a))), return_counts=True)
-                counts[cells] += n
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+            for a, b in pieces(batch.column("text")):
+                part = batch.slice(a, b - a)
+                tokens, starts = text_tokens(part.column("text"))
+                word, distinct = pd.factorize(tokens)
+                before = np.roll(word, 1)
+                before[starts[:-1]] = word[-1]
+                n = len(distinct)
+                text = np.repeat(np.arange(b - a), np.diff(starts))
+                code, times = np.unique((text * n + before) * n + word, return_counts=True)
+                text, before, word = pa.array(code // (n * n)), code // n % n, code % n
+                keys = menu.value.keys(distinct)
+                ids = part.column("doc_id").take(pa.array(code // (n * n), mask=distinct[word] != END))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").take(text), ids, part.column("held_out").take(text), pa.array(keys[before]),
+                     pa.array(keys[word]), pa.array(times.astype(np.int32))], [c.split()[0] for c in _PAIRS.split(", ")])
 
-    return map_batches(texts.select("text"), run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return map_batches(rows.select("row", "doc_id", "held_out", "text"), run, _PAIRS)
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables of each dish after its customers sat down one after another.
+def mean_tables(discount: float, sweeps: int = 12, burn_in: int = 3, copies: int = 6, seed: int = 5) -> np.ndarray:
+    """Mean tables of one dish, by class of customers and class of pull.
 
-    `pull` is the weight of a new table: (strength + discount * tables) times the
-    parent's probability of the dish. From the ninth customer on, they come in
-    groups of an eighth of those seated, within which the odds stay as they are.
+    Gibbs sampling: a customer leaves their table and sits down again, given where
+    all others sit, at a table with weight (its customers - discount), or at a new
+    one with weight pull. Beyond EXACT customers, further ones add the tables that
+    they are expected to open.
     """
-    tables = np.minimum(customers, 1)
-    active = np.flatnonzero(customers > 1)
-    seated = np.ones(len(active), np.int64)
-    while len(active):
-        group = np.minimum(np.maximum(seated // 8, 1), customers[active] - seated)
-        new = pull[active] / (seated - discount * tables[active] + pull[active])
-        tables[active] += rng.binomial(group, np.clip(new, 0, 1))
-        seated += group
-        on = seated < customers[active]
-        active, seated = active[on], seated[on]
-    return tables
-
-
-def _discount(singles: float, pairs: float) -> float:
-    """The usual estimate from how many dishes have one and two customers."""
-    return float(np.clip(singles / max(singles + 2 * pairs, 1), 0.1, 0.95))
-
-
-def contexts_model(cells: np.ndarray, counts: np.ndarray, n_contexts: int, n_dishes: int,
-                   strength: float = 1.0, seed: int = 5) -> np.ndarray:
-    """Probability of each dish in each context, averaged over Gibbs sweeps; rows sum to 1."""
     rng = np.random.default_rng(seed)
-    context, dish = cells // n_dishes, cells % n_dishes
-    d = _discount((counts == 1).sum(), (counts == 2).sum())
-    total = np.bincount(context, counts, n_contexts)
-    parent = np.full(n_dishes, 1 / n_dishes)
-    tables, top_tables = np.minimum(counts, 1), np.zeros(n_dishes, np.int64)
-    mean = np.zeros((n_contexts, n_dishes))
-    for sweep in range(SWEEPS):
-        opened = np.bincount(context, tables, n_contexts)
-        tables = seat(counts, (strength + d * opened)[context] * parent[dish], d, rng)
-        opened = np.bincount(context, tables, n_contexts)
-        sent = np.bincount(dish, tables, n_dishes).astype(np.int64)
-        top_tables = seat(sent, np.full(n_dishes, (strength + d * top_tables.sum()) / n_dishes), d, rng)
-        parent = ((sent - d * top_tables) + (strength + d * top_tables.sum()) / n_dishes) / (strength + sent.sum())
-        if sweep >= BURN_IN:
-            mean += ((strength + d * opened) / (strength + total))[:, None] * parent
-            mean[context, dish] += (counts - d * tables) / (strength + total)[context]
-    return mean / (SWEEPS - BURN_IN)
-
-
-@dataclass
-class RareWords:
-    """One restaurant for the words off the menu and the unknown word; words with equal counts are alike."""
-
-    customers: int
-    kinds: int
-    discount: float
-    tables: np.ndarray  # mean tables of a dish with so many customers; the last value's growth goes on
-    opened: float
-    strength: float = 1.0
-
-    @classmethod
-    def learn(cls, counts: np.ndarray, kinds: np.ndarray, seed: int = 6) -> RareWords:
-        """From how many words (`kinds`) have each count."""
-        rng = np.random.default_rng(seed)
-        d = _discount(kinds[counts == 1].sum(), kinds[counts == 2].sum())
-        every, mean = int(kinds.sum()) + 1, np.minimum(counts, 1).astype(float)
-        copies, total = 200, np.zeros(len(counts))
-        for sweep in range(SWEEPS):
-            pull = np.full(len(counts) * copies, (1 + d * (mean * kinds).sum()) / every)
-            mean = seat(np.repeat(counts, copies), pull, d, rng).reshape(-1, copies).mean(axis=1)
-            total += mean * (sweep >= BURN_IN)
-        mean = total / (SWEEPS - BURN_IN)
-        most = int(counts.max(initial=0))
-        return cls(int((counts * kinds).sum()), every, d,
-                   np.interp(np.arange(most + 1), np.append(0, counts), np.append(0, mean)), float((mean * kinds).sum()))
-
-    def log10(self, counts: np.ndarray) -> np.ndarray:
-        new = (self.strength + self.discount * self.opened) / self.kinds
-        return np.log10((counts - self.discount * self.tables[counts] + new) / (self.strength + self.customers))
-
-
-_SCORES = "row long, doc_id long, held_out boolean, word long, times long, n_tokens long, n_known long, base double, score double"
-
-
-def _score(menu: Menu, log_cells: np.ndarray, known: Menu, known_counts: np.ndarray, log_base, rare: RareWords):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in pieces(batch.column(3)):
-                words, starts = text_tokens(batch.column(3).slice(a, b - a))
-                text = np.repeat(np.arange(b - a), np.diff(starts))
-                number = known.numbered(words)
-                found = number < known.size
-                count = known_counts[number]
-                score = log_cells[menu.cells(words, starts)].astype(np.float64)
-                off_menu = found & (number >= menu.size)
-                score[off_menu] += rare.log10(count[off_menu])
-                base = np.where(found, log_base(count), 0)
-                sums = lambda x: pa.array(np.bincount(text, x, b - a))
-                ints = lambda x: pa.array(np.bincount(text, x, b - a).astype(np.int64))
-                row, doc, held_out = (batch.column(i).slice(a, b - a) for i in range(3))
-                none = pa.nulls(b - a, pa.int64())
-                names = [c.split()[0] for c in _SCORES.split(", ")]
-                yield pa.RecordBatch.from_arrays(
-                    [row, doc, held_out, none, none, pa.array(np.diff(starts)), ints(found), sums(base), sums(score)], names)
-                if found.all():
-                    continue
-                left = pd.DataFrame({"text": text[~found], "word": words[~found]}).value_counts(sort=False).reset_index()
-                none = pa.nulls(len(left), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [row.take(pa.array(left["text"])), none, none.cast(pa.bool_()), pa.array(left["word"]),
-                     pa.array(left["count"]), none, none, none.cast(pa.float64()), none.cast(pa.float64())], names)
-
-    return run
+    pulls = 2.0 ** ((np.arange(PULLS) + LOWEST) / 2)
+    customers = np.repeat(np.arange(2, EXACT + 1), PULLS * copies)
+    pull = np.tile(np.repeat(pulls, copies), EXACT - 1)
+    seats = np.zeros((len(customers), EXACT))
+    seats[:, 0] = customers
+    every, total = np.arange(len(customers)), np.zeros(len(customers))
+    for step in range(sweeps * EXACT):
+        leaves = (np.cumsum(seats, axis=1) <= (rng.random(len(every)) * customers)[:, None]).sum(axis=1)
+        seats[every, leaves] -= 1
+        weights = np.cumsum(np.where(seats > 0, seats - discount, 0), axis=1)
+        at = (weights <= (rng.random(len(every)) * (weights[:, -1] + pull))[:, None]).sum(axis=1)
+        at = np.where(at == EXACT, np.argmin(seats > 0, axis=1), at)
+        seats[every, at] += 1
+        if step >= burn_in * EXACT:
+            total += (seats > 0).sum(axis=1)
+    mean = np.zeros((CLASSES + 1, PULLS))
+    mean[1] = 1
+    mean[2:EXACT + 1] = (total / ((sweeps - burn_in) * EXACT)).reshape(EXACT - 1, PULLS, copies).mean(axis=2)
+    tables, seated = mean[EXACT].copy(), float(EXACT)
+    steps = 16
+    for k in range(CLASSES - EXACT):
+        for step in range(steps):
+            more = seated * (2 ** (1 / (4 * steps)) - 1)
+            tables += more * pulls / (pulls + seated - discount * tables)
+            seated += more
+            if step == steps // 2 - 1:
+                mean[EXACT + 1 + k] = tables
+    return mean
+
+
+def table_class(customers: Column, pull: Column) -> Column:
+    """Where `mean_tables`, row after row, has the mean tables for these customers and this pull."""
+    many = F.lit(EXACT + 1) + F.floor(4 * F.log2(customers / EXACT))
+    kind = F.when(customers <= EXACT, F.round(customers)).otherwise(F.least(many, F.lit(CLASSES)))
+    level = F.greatest(F.least(F.round(2 * F.log2(pull)) - LOWEST, F.lit(PULLS - 1)), F.lit(0))
+    return (kind * PULLS + level).cast("int")
+
+
+def _valued(rows: DataFrame, side: str, values: DataFrame) -> DataFrame:
+    """Adds the values of the word in column `side`, named after it. Rare words have few rows each, so their join is even."""
+    values = values.select(*(F.col(c).alias(side if c == "key" else f"{side}_{c}") for c in values.columns))
+    near = F.col(side).between(0, KNOWN - 1)
+    return (rows.where(near).join(F.broadcast(values.where(near)), side, "left")
+            .unionByName(rows.where(~near).join(values.where(~near), side, "left")))
+
+
+class Restaurants:
+    """The state of all restaurants between sweeps: for each word, the tables after it and its chance in the parent."""
+
+    def __init__(self, words: DataFrame, n_words: int, pairs: DataFrame):
+        self.n_words, self.pairs = n_words, pairs
+        ones, twos = pairs.agg(F.count_if(F.col("learned") == 1), F.count_if(F.col("learned") == 2)).first()
+        self.discount = min(max(ones / max(ones + 2 * twos, 1), 0.1), 0.95)
+        spark = words.sparkSession
+        self.seating = F.broadcast(spark.createDataFrame(pd.DataFrame(
+            {"class": np.arange((CLASSES + 1) * PULLS, dtype=np.int32), "tables": mean_tables(self.discount).ravel()})))
+        # One table for each pair to begin with; sweeps then add the further ones.
+        least = self._sums(pairs.withColumn("tables", F.lit(1.0)))
+        self.least = stored(words.join(least, "key", "left").fillna(0.0, ["opened", "sent"]), "least-tables")
+        self._close(self.least.withColumn("was_opened", F.lit(0.0)).withColumn("was_chance", F.lit(1.0)))
+
+    def _sums(self, seated: DataFrame) -> DataFrame:
+        """key, opened (tables after this word) and sent (tables that serve it, each a customer of the parent)."""
+        none = F.lit(0.0)
+        both = F.array(F.struct(F.col("context").alias("key"), F.col("tables").alias("opened"), none.alias("sent")),
+                       F.struct(F.col("word").alias("key"), none.alias("opened"), F.col("tables").alias("sent")))
+        return (seated.select(F.inline(both)).groupBy("key")
+                .agg(F.sum("opened").alias("opened"), F.sum("sent").alias("sent")))
+
+    def _close(self, words: DataFrame) -> None:
+        """Seats the parent's customers and works out each word's chance there."""
+        pull = F.lit((STRENGTH + self.discount * self.n_words) / (self.n_words + 1))
+        seated = stored(words.withColumn("class", table_class(F.col("sent"), pull)).join(self.seating, "class", "left")
+                        .withColumn("tables", F.least("tables", "sent")).drop("class"), "restaurants")
+        sent, tables = (x or 0.0 for x in seated.agg(F.sum("sent"), F.sum("tables")).first())
+        self.new_word = (STRENGTH + self.discount * tables) / (self.n_words + 1) / (STRENGTH + sent)
+        chance = (F.col("sent") - self.discount * F.col("tables")) / (STRENGTH + sent) + self.new_word
+        self.words = seated.withColumn("chance", chance).drop("sent", "tables")
+
+    def seat(self, pairs: DataFrame, opened: str, chance: str) -> DataFrame:
+        """Adds `tables` to pairs that have their context's and their word's values."""
+        pull = (STRENGTH + self.discount * F.col(opened)) * F.col(chance)
+        several = F.when(F.col("learned") > 1, table_class(F.col("learned"), pull))
+        return (pairs.withColumn("class", several).join(self.seating, "class", "left").drop("class")
+                .withColumn("tables", F.coalesce(F.least("tables", F.col("learned").cast("double")), F.least("learned", F.lit(1.0)))))
+
+    def sweep(self) -> None:
+        several = self.pairs.where("learned > 1")
+        several = _valued(several, "context", self.words.select("key", "opened"))
+        several = _valued(several, "word", self.words.select("key", "chance"))
+        more = self._sums(self.seat(several, "context_opened", "word_chance").withColumn("tables", F.col("tables") - 1))
+        more = more.select("key", F.col("opened").alias("more_opened"), F.col("sent").alias("more_sent"))
+        last = self.words.select("key", F.col("opened").alias("was_opened"), F.col("chance").alias("was_chance"))
+        self._close(self.least.join(last, "key").join(more, "key", "left").select(
+            "key", "n", "was_opened", "was_chance",
+            (F.col("opened") + F.coalesce("more_opened", F.lit(0.0))).alias("opened"),
+            (F.col("sent") + F.coalesce("more_sent", F.lit(0.0))).alias("sent")))
+
+    def probability(self, pairs: DataFrame) -> DataFrame:
+        """Adds `probability` of each pair's word after its context, and `n`, the word's count.
+
+        Tables are those of the last sweep, so that the probabilities of all words after a context sum to 1.
+        """
+        rows = _valued(pairs, "context", self.words.select("key", "n", "opened", "was_opened"))
+        rows = _valued(rows, "word", self.words.select("key", "n", "chance", "was_chance"))
+        rows = self.seat(rows, "context_was_opened", "word_was_chance")
+        new = STRENGTH + self.discount * F.coalesce("context_opened", F.lit(0.0))
+        chance = F.coalesce("word_chance", F.lit(self.new_word))
+        return (rows.withColumn("n", F.coalesce("word_n", F.lit(0)))
+                .withColumn("probability", (F.col("learned") - self.discount * F.col("tables") + new * chance)
+                            / (STRENGTH + F.coalesce("context_n", F.lit(0)))))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -214,45 +231,45 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     (log10 probabilities of the text under add-one smoothed word frequencies and
     under the model), and perplexity (per token, under the model). Both give an
     unseen word the probability of one extra word. Repeated rows count one by one.
-    If nothing is left to learn from, every word is unseen.
+    Very long texts are read whole. If nothing is left to learn from, every word is
+    unseen. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    train = docs.where(~F.col("held_out"))
-    words = stored(count_words(train), "word-counts")
-    kinds = words.groupBy("n").agg(F.count("*").alias("kinds")).toPandas().sort_values("n", ascending=False)
-    total, n_kinds = int((kinds["n"] * kinds["kinds"]).sum()), int(kinds["kinds"].sum())
-    # All words down to the smallest count at which they are at most KNOWN.
-    least = kinds["n"][kinds["kinds"].cumsum() <= KNOWN].min() if len(kinds) else 1
-    top = words.where(F.col("n") >= int(least)).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    menu = Menu(top["word"].to_numpy(np.int64)[:MENU])
-    cells = count_cells(train, menu).toPandas()
-    model = contexts_model(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.int64), CONTEXTS + 2, menu.size + 1)
-    off_menu = kinds.set_index("n")["kinds"].sub(top["n"][:MENU].value_counts(), fill_value=0)
-    off_menu = off_menu[off_menu > 0].sort_index()
-    rare = RareWords.learn(off_menu.index.to_numpy(np.int64), off_menu.to_numpy(np.int64))
-    log_base = lambda count: np.log10((count + 1) / (total + n_kinds + 1))
-    shared = spark.sparkContext.broadcast(
-        (menu, np.log10(model).astype(np.float32).ravel(), Menu(top["word"].to_numpy(np.int64)),
-         np.append(top["n"].to_numpy(np.int64), 0)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _score(*shared.value, log_base, rare)(batches)
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")
-    scored = stored(map_batches(rows, run, _SCORES), "scores")
-    # A word beyond the shared counts is known by its count alone, which is below `least`.
-    counts = np.arange(int(least))
-    costs = spark.createDataFrame(pd.DataFrame(
-        {"n": counts, "base": log_base(counts), "score": rare.log10(np.minimum(counts, len(rare.tables) - 1))}))
-    left = (scored.where("word is not null").select("row", "word", "times").join(words, "word", "left")
-            .withColumn("n", F.coalesce("n", F.lit(0))).join(F.broadcast(costs), "n")
-            .select("row", F.when(F.col("n") > 0, F.col("times")).alias("n_known"),
-                    (F.col("times") * F.col("base")).alias("base"), (F.col("times") * F.col("score")).alias("score")))
-    whole = scored.where("word is null").drop("word", "times").unionByName(left, allowMissingColumns=True)
-    return (whole.groupBy("row").agg(
-                F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-                F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+                       F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    counts = stored(count_words(docs.where(~F.col("held_out"))), "word-counts")
+    n_words, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).select("word").toPandas()
+    menu = spark.sparkContext.broadcast(Menu(top["word"].to_numpy(np.int64)))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = menu.value.keys(np.asarray(batch.column(0)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column(1)], ["key", "n"])
+
+    words = map_batches(counts.select("word", "n"), keyed, "key long, n long")
+
+    # Pairs of frequent words are counted in parts, so that no task gets all of their rows.
+    frequent = F.col("context").between(0, FREQUENT - 1) & F.col("word").between(0, FREQUENT - 1)
+    pair = Window.partitionBy("context", "word", F.when(frequent, F.pmod("row", F.lit(PARTS))))
+    learned = F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("times"))).over(pair)
+    found = stored(document_pairs(docs, menu).withColumn("learned", learned)
+                   .withColumn("first", F.col("row") == F.min("row").over(pair)), "pairs")
+    parts = found.where(F.col("first") & frequent).groupBy("context", "word").agg(F.sum("learned").alias("learned"))
+    parts = stored(parts, "frequent-pairs")
+    pairs = found.where(F.col("first") & ~frequent).select("context", "word", "learned").unionByName(parts)
+
+    model = Restaurants(words, n_words, pairs.where("learned > 0"))
+    for _ in range(SWEEPS):
+        model.sweep()
+    whole = parts.withColumnRenamed("learned", "whole")
+    found = (found.join(F.broadcast(whole), ["context", "word"], "left")
+             .withColumn("learned", F.coalesce("whole", "learned")).drop("whole", "first"))
+    base = F.log10((F.col("n") + 1) / F.lit(float(total + n_words + 1)))
+    return (model.probability(found).groupBy("row").agg(
+                F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("times").alias("n_tokens"),
+                F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+                F.lit(total).cast("long").alias("train_tokens"), F.sum(F.col("times") * base).alias("base_score"),
+                F.sum(F.col("times") * F.log10("probability")).alias("score"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))).drop("row"))

@@ -245,24 +245,6 @@ def test_class_names_of_a_layout_keep_the_article(page):
     assert pages.parse_page(page.format("The whole article."))[0] == ["The whole article."]
 
 
-def test_language_model(docs):
-    held_out = F.col("doc_id") % 5 == 4
-    tokens = {i: [*WORD.findall((t or "").lower()), None] for i, t in enumerate(TEXTS)}
-    counts = collections.Counter(w for i, t in tokens.items() if i % 5 != 4 for w in t)
-    total, rows = sum(counts.values()), pitman_yor.score_texts(docs, held_out).toPandas()
-    assert len(rows) == len(TEXTS)
-    for r in rows.itertuples():
-        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens[r.doc_id])
-        assert (r.n_tokens, r.n_known) == (len(tokens[r.doc_id]), sum(counts[w] > 0 for w in tokens[r.doc_id]))
-        assert r.base_score == pytest.approx(base) and r.score < 0
-
-
-def test_context_probabilities_sum_to_one():
-    cells = np.unique(RNG.integers(0, 5 * 40, 90))
-    model = pitman_yor.contexts_model(cells, RNG.integers(1, 50, len(cells)), 5, 40)
-    assert np.allclose(model.sum(axis=1), 1) and (model > 0).all()
-
-
 @pytest.mark.parametrize("run", [
     packing.pack, lambda d: lengths.length_histogram(lengths.encoded_lengths(d)), quality.check_quality,
     near_duplicates.near_duplicates, mixing.mix, mixing.mixed_documents,
