@@ -33,7 +33,7 @@ from linkpulse.llm.work import map_batches, stored
 #: Words whose values travel to all tasks; of these, pairs of the first FREQUENT are counted in PARTS parts.
 KNOWN, FREQUENT, PARTS = 1 << 18, 512, 64
 #: Bytes of text whose pairs share a bucket, on average.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 4 << 20
 #: Sweeps over all pairs, and the weight of a new table in an empty restaurant.
 SWEEPS, STRENGTH = 3, 1.0
 #: Up to so many customers each number is a class of its own; beyond, four classes for each doubling.
@@ -303,8 +303,8 @@ class Restaurants:
             return pd.Series(seat(customers.to_numpy(float), pull.to_numpy(float), table))
 
         self.seated = tables
-        self.least = self.least.drop("once", "twice")
-        self._close(self.least.withColumn("was_opened", F.lit(0.0)).withColumn("was_chance", F.lit(1.0)))
+        self._close(self.least.select("key", "n", F.col("opened").alias("least_opened"), F.col("sent").alias("least_sent"),
+                                      "opened", "sent", F.lit(0.0).alias("was_opened"), F.lit(1.0).alias("was_chance")))
 
     def _sums(self, seated: DataFrame) -> DataFrame:
         """key, opened (tables after this word) and sent (tables that serve it, each a customer of the parent)."""
@@ -329,11 +329,11 @@ class Restaurants:
         tables = self.seated("learned", pull_of(F.col("context_opened"), F.col("word_chance"), self.discount))
         more = self._sums(several.withColumn("tables", tables - 1))
         more = more.select("key", F.col("opened").alias("more_opened"), F.col("sent").alias("more_sent"))
-        last = self.words.select("key", F.col("opened").alias("was_opened"), F.col("chance").alias("was_chance"))
-        self._close(self.least.join(last, "key").join(more, "key", "left").select(
-            "key", "n", "was_opened", "was_chance",
-            (F.col("opened") + F.coalesce("more_opened", F.lit(0.0))).alias("opened"),
-            (F.col("sent") + F.coalesce("more_sent", F.lit(0.0))).alias("sent")))
+        self._close(self.words.join(more, "key", "left").select(
+            "key", "n", "least_opened", "least_sent",
+            (F.col("least_opened") + F.coalesce("more_opened", F.lit(0.0))).alias("opened"),
+            (F.col("least_sent") + F.coalesce("more_sent", F.lit(0.0))).alias("sent"),
+            F.col("opened").alias("was_opened"), F.col("chance").alias("was_chance")))
 
     def score(self, found: DataFrame, frequent: DataFrame, log_base) -> DataFrame:
         """row, n_tokens, n_known, base_score and score, in parts to be summed.
@@ -342,7 +342,7 @@ class Restaurants:
         Pairs of known words are scored where they are; those with a rare word join its values.
         """
         spark, discount, table = found.sparkSession, self.discount, self.table
-        near = self.words.where(F.col("key").between(0, KNOWN - 1)).orderBy("key").toPandas()
+        near = self.words.where(F.col("key").between(0, KNOWN - 1)).drop("least_opened", "least_sent").orderBy("key").toPandas()
         whole = np.zeros((FREQUENT, FREQUENT), np.int64)
         for context, word, learned in frequent.select("context", "word", "learned").toPandas().itertuples(index=False):
             whole[context, word] = learned

@@ -14,7 +14,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Made up for the test: skewed random words, copies and odd texts.
 DRAWS = np.random.default_rng(3)
 TEXTS = [None, "", " \t\n", "One", "one ONE one " * 40, "new words in held out text", "a b " * 30, "a b " * 30,
-         *(" ".join(f"w{int(x)}" for x in DRAWS.zipf(1.4, 60) % 50) for _ in range(30))]
+         *(" ".join(f"w{int(x)}" for x in DRAWS.zipf(1.2, 300) % 1500) for _ in range(30))]
 
 
 def held_out(i):
@@ -59,15 +59,15 @@ def brute_force(texts):
     return counts, probability
 
 
-@pytest.mark.parametrize("frequent, known", [(512, 1 << 18), (4, 12)])
-def test_scores_equal_those_of_plain_dictionaries(spark, monkeypatch, frequent, known):
-    monkeypatch.setattr(model, "FREQUENT", frequent)
+@pytest.mark.parametrize("known", [1 << 18, 600])
+def test_scores_equal_those_of_plain_dictionaries(spark, monkeypatch, known):
     monkeypatch.setattr(model, "KNOWN", known)
     rows = [(i, t, -1) for i, t in enumerate(TEXTS)] + [(None, "one a b", -1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, word int").repartition(3)
     train = [tokens(t) for i, t, _ in rows if i is None or not held_out(i)]
     counts, probability = brute_force(train)
     total = sum(counts.values())
+    assert len(counts) > known or len(counts) > model.FREQUENT
     for u in [None, "one", "w1", "never seen"]:
         assert sum(probability(u, w) for w in [*counts, "any new word"]) == pytest.approx(1)
     got = {r.doc_id: r for r in model.score_texts(docs, F.col("doc_id") % 5 == 0).collect()}
