@@ -20,7 +20,7 @@ from linkpulse.llm.work import map_batches, stored
 
 #: Links per node on upper layers (twice as many on the lowest), and candidates kept while building and searching.
 LINKS, BUILD_WIDTH, SEARCH_WIDTH = 16, 80, 128
-SHARD, QUERY_BLOCK = 5_000, 4_096
+SHARD = 5_000
 
 
 class Graph:
@@ -156,25 +156,28 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search(k: int):
+    """For rows sorted by shard: each shard's graph, followed by its queries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, graph, numbers, exact = None, None, None, None
+        graph, numbers, exact = None, None, None
         for batch in batches:
-            for row in range(batch.num_rows):
-                shard = batch.column("shard")[row].as_py()
-                if shard != last:
-                    last, numbers = shard, np.asarray(batch.column("vector_nos")[row].values)
-                    exact = np.frombuffer(batch.column("vectors")[row].as_py(), np.float64).reshape(len(numbers), -1)
-                    links = [np.frombuffer(x, np.int32).reshape(len(numbers), -1) for x in batch.column("links")[row].as_py()]
-                    graph = Graph(unit(exact), links, batch.column("entry")[row].as_py())
-                queries = batch.column("queries")[row].values
-                ids, vectors = np.asarray(queries.field("query_no")), _doubles(queries.field("vector"), exact.shape[1])
+            starts = np.flatnonzero(batch.column("links").is_valid().to_numpy(zero_copy_only=False))
+            edges = [0, *starts.tolist(), batch.num_rows]
+            for a, b in zip(edges, edges[1:], strict=False):
+                if a in starts and a < b:
+                    numbers = np.asarray(batch.column("vector_nos")[a].values)
+                    exact = np.frombuffer(batch.column("vectors")[a].as_py(), np.float64).reshape(len(numbers), -1)
+                    links = [np.frombuffer(x, np.int32).reshape(len(numbers), -1) for x in batch.column("links")[a].as_py()]
+                    graph, a = Graph(unit(exact), links, batch.column("entry")[a].as_py()), a + 1
+                if a >= b:
+                    continue
+                ids, vectors = np.asarray(batch.column("query_no")[a:b]), _doubles(batch.column("vector")[a:b], exact.shape[1])
                 found = [graph.nearest(q, k) for q in unit(vectors)]
                 counts = np.array([len(f) for f in found])
                 at, of = np.concatenate(found).astype(int), np.repeat(np.arange(len(ids)), counts)
                 # Scores are cosines of the original vectors in double precision.
                 score = np.einsum("ij,ij->i", exact[at], vectors[of])
                 score /= np.linalg.norm(exact[at], axis=1) * np.linalg.norm(vectors[of], axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[of]), pa.array(numbers[at]), pa.array(score)],
+                yield pa.RecordBatch.from_arrays([pa.array(ids[of].astype(np.int64)), pa.array(numbers[at]), pa.array(score)],
                                                  ["query_no", "vector_no", "score"])
 
     return run
@@ -213,12 +216,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
         spread.repartition(shards, "shard").sortWithinPartitions("shard", "vector_no").select("shard", "vector_no", "vector"),
         _build, "shard int, vector_nos array<long>, vectors binary, links array<binary>, entry int"), "graphs")
 
-    asked = distinct.where("is_query")
-    blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = (asked.groupBy(F.pmod(F.xxhash64("vector_no"), F.lit(blocks)).alias("block"))
-             .agg(F.collect_list(F.struct(F.col("vector_no").alias("query_no"), "vector")).alias("queries"))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    found = map_batches(graphs.join(asked, "shard").sortWithinPartitions("shard"), _search(k + 1),
+    # A graph is one large row, sent once; queries are small rows after it, so batches of rows stay small.
+    asked = distinct.where("is_query").select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("vector_no").alias("query_no"), "vector")
+    both = graphs.unionByName(asked, allowMissingColumns=True).repartition(shards, "shard")
+    found = map_batches(both.sortWithinPartitions("shard", F.col("links").isNull()), _search(k + 1),
                         "query_no long, vector_no long, score double")
     # Merge the shards: the best k + 1 distinct vectors of each distinct query.
     by_score = Window.partitionBy("query_no").orderBy(F.desc("score"), "vector_no")

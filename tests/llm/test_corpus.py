@@ -190,6 +190,15 @@ def test_small_sources_stay_in_a_large_mix(spark):
     assert 5_000_000_000 / mixing.block_count(5_000_000_000) <= mixing.BLOCK_WORDS
 
 
+def test_each_graph_is_sent_once(spark, monkeypatch):
+    sent, send = [], hnsw.map_batches
+    monkeypatch.setattr(hnsw, "SHARD", 2_500)
+    monkeypatch.setattr(hnsw, "map_batches", lambda df, *rest: sent.append(df) or send(df, *rest))
+    vectors = spark.range(5_000).select(F.col("id").alias("vec_id"), F.array(F.cos("id"), F.sin("id")).alias("embedding"))
+    assert hnsw.nearest_neighbours(vectors, F.lit(True)).count() == 25_000
+    assert sent[-1].where("links is not null").count() == 2
+
+
 def test_nearest_neighbours(spark):
     vectors = RNG.normal(size=(1200, 16))
     vectors[300:400] = vectors[300]  # copies
