@@ -1,5 +1,7 @@
 """Window jobs on hand-timed inputs with known results."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,3 +106,31 @@ def test_members_and_folds_of_sliding_windows_agree(spark):
     joined = ordered_fold(W.sliding_members(ev, 10), group, ["code"], {"codes": ("", lambda codes, r: codes + r[0], "string")})
     folded = W.sliding_folds(ev, 10).select(*group, "codes")
     assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, folded.collect()))
+
+
+def test_streaks_of_a_busy_link(spark):
+    # 30,000 reports within one span of windows; every hundredth is UP.
+    ev = spark.range(30_000).select(
+        F.lit("k").alias("key"), F.col("id").alias("t_ms"), F.struct("id").alias("ord"), F.lit("-").alias("code"), F.lit("k").alias("name"),
+        F.lit("ip").alias("ip"), F.when(F.col("id") % 100 == 0, "UP").otherwise("DOWN").alias("status"))
+    got = {r.window_start_ms: r.down_count for r in W.sliding_folds(ev, 30_000, texts=False).collect()}
+    assert got == {s: min(99, 30_000 - s) for s in range(30_000)}
+
+
+@pytest.mark.parametrize("grace", [None, 0, 5])
+def test_streaks_of_disordered_records(spark, grace):
+    draw, rows, latest = random.Random(3), [], {}
+    for i in range(300):
+        rows.append((draw.choice("ab"), max(0, i + draw.randint(-15, 5)), draw.choice(["", "x", "yé"]), draw.choice(["DOWN", "DOWN", "UP", None])))
+        latest[i] = max(r[1] for r in rows)
+    ev = link_frame(spark, rows).join(spark.createDataFrame(list(latest.items()), "seq long, st_ms long"), "seq")
+    expected = set()
+    for key in "ab":
+        own = [(t, code, status, latest[i] - grace if grace is not None else 0) for i, (k, t, code, status) in enumerate(rows) if k == key]
+        for start in {s for t, _, _, seen in own for s in (max(t - 10, 0), t + 1) if s + 10 >= seen}:
+            inside = [r for r in own if start <= r[0] <= start + 10 >= r[3]]
+            streak = next((n for n, r in enumerate(reversed(inside)) if r[2] != "DOWN"), len(inside))
+            if inside:
+                expected.add((key, start, streak, "".join(r[1] for r in inside), inside[-1][2]))
+    got = W.sliding_folds(ev, 10, grace).select("key", "window_start_ms", "down_count", "codes", "status").collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
