@@ -154,7 +154,8 @@ def alert_state_upsert(spark: SparkSession, base: str) -> DataFrame:
 def late_record_corrections(spark: SparkSession, base: str) -> DataFrame:
     """Merges the corrections into the continuous job's results table and returns them."""
     table = WindowResultTable(spark, job_dir(spark, "window-results"))
-    table.deliver(jobs.tumbling_summary_replay(spark, base))
-    fixes = stored(WD.late_record_corrections(jobs.link_events(spark, base)), "corrections")
+    events = jobs.stored_events(spark, base)
+    table.deliver(WD.tumbling_summary_replay(events))
+    fixes = stored(WD.late_record_corrections(events), "corrections")
     table.deliver(fixes)
     return fixes
