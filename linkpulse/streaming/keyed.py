@@ -21,113 +21,6 @@ def in_order(rows: Iterator[Row]) -> list[Row]:
     return sorted(rows, key=lambda r: (r.ingest_ts, r.log_partition, r.log_offset))
 
 
-class FixedWindow(StatefulProcessor):
-    """The summary of one link's tumbling or hopping window, emitted when the window closes."""
-
-    def __init__(self, grace_ms: int):
-        self.grace = grace_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.summary = handle.getValueState(
-            "summary", "name string, codes string, ups long, downs long, toggles long, status string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        link, _, end = key
-        if link is None:
-            return iter(())
-        if self.summary.exists():
-            name, codes, ups, downs, toggles, status = self.summary.get()
-        else:
-            name, codes, ups, downs, toggles, status = None, "", 0, 0, 0, None
-            self.handle.registerTimer(end + self.grace)
-        trail = [codes]
-        for r in in_order(rows):
-            # Before the first record the status is null, from which nothing toggles.
-            toggles += status is not None and r.status != status
-            downs += r.status == "DOWN"
-            ups += r.status != "DOWN"
-            name, status = r.name, r.status
-            trail.append(r.code or "")
-        self.summary.update((name, "".join(trail), ups, downs, toggles, status))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        name, codes, ups, downs, toggles, status = self.summary.get()
-        self.summary.clear()
-        yield Row(key=key[0], window_start_ms=key[1], window_end_ms=key[2], name=name, codes=codes, up_count=ups,
-                  down_count=downs, toggle_count=toggles, status=status)
-
-    def close(self) -> None:
-        pass
-
-
-class SlidingWindows(StatefulProcessor):
-    """Alerts of one link's record-anchored windows that start in one span of `diff_ms`.
-
-    Buffers the records that these windows can hold. Each window is judged when it
-    closes, by the records that arrived while it was open; a timer waits for the next
-    window to close. After the last one the buffer is dropped.
-    """
-
-    def __init__(self, diff_ms: int, grace_ms: int, threshold: int):
-        self.diff, self.grace, self.threshold = diff_ms, grace_ms, threshold
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.records = handle.getListState("records", "ingest_ts timestamp, log_partition int, log_offset long, "
-                                           "t_ms long, st_ms long, name string, ip string, code string, status string")
-        self.judged = handle.getValueState("judged", "until long")
-
-    def _closing(self, span: int, times: Iterator[tuple[int, int]]) -> set[int]:
-        """When the windows close that records with these event and stream times begin."""
-        starts = {s for t, seen in times for s in (max(t - self.diff, 0), t + 1)
-                  if s // self.diff == span and s + self.diff + self.grace >= seen}
-        return {s + self.diff + self.grace + 1 for s in starts}
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        link, span = key
-        if link is None:
-            return iter(())
-        new = [(r.ingest_ts, r.log_partition, r.log_offset, r.t_ms, r.st_ms, r.name, r.ip, r.code, r.status) for r in rows]
-        self.records.appendList(new)
-        if not self.judged.exists():
-            self.judged.update((-1,))
-            self.handle.registerTimer((span + 2) * self.diff + self.grace)
-        closing = self._closing(span, (r[3:5] for r in new))
-        if closing:
-            self.handle.registerTimer(min(closing))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        if not self.judged.exists():
-            return
-        link, span = key
-        now, (until,) = timerValues.getCurrentWatermarkInMs(), self.judged.get()
-        records = sorted(self.records.get(), key=lambda r: r[:3])
-        closing = self._closing(span, (r[3:5] for r in records))
-        if sum(r[8] == "DOWN" for r in records) >= self.threshold:
-            for close in sorted(c for c in closing if until < c <= now):
-                end = close - self.grace - 1
-                inside = [r for r in records if end - self.diff <= r[3] <= end and r[4] < close]
-                streak = next((i for i, r in enumerate(reversed(inside)) if r[8] != "DOWN"), len(inside))
-                if streak >= self.threshold:
-                    last = inside[-1]
-                    yield Row(key=link, window_start_ms=end - self.diff, window_end_ms=end, name=last[5], ip=last[6],
-                              down_count=streak, codes="".join(r[7] or "" for r in inside), status=last[8])
-        if now >= (span + 2) * self.diff + self.grace:
-            self.records.clear()
-            self.judged.clear()
-        else:
-            self.judged.update((now,))
-            later = [c for c in closing if c > now]
-            if later:
-                self.handle.registerTimer(min(later))
-
-    def close(self) -> None:
-        pass
-
-
 class OpenOutage(StatefulProcessor):
     """One link's present run of DOWN reports, emitted when another report ends it."""
 

@@ -55,6 +55,13 @@ def test_report_jobs_in_any_batches(spark, base, tmp_path, batches, stops):
     assert_same(ingest.rejects(), jobs.link_rejects(spark, base).toPandas())
 
 
+def test_windows_keep_no_state_in_python(spark, base, tmp_path):
+    ingest = IngestJob(spark, f"{tmp_path}/ingest")
+    ingest.start(f"{base}/link_reports.parquet").awaitTermination()
+    plan = WindowSummaryJob(ingest, f"{tmp_path}/tumbling").rows()._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "TransformWithState" not in plan
+
+
 def test_repeats_are_forgotten_after_a_time(spark, base, tmp_path):
     deal(jobs.raw_reports(spark, base), ["ingest_ts"], f"{tmp_path}/link.status", 5)
     job = IngestJob(spark, f"{tmp_path}/ingest", repeats_within="1 hour")
