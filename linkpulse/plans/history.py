@@ -32,26 +32,42 @@ def _runs(ev: DataFrame, part: list[str]) -> DataFrame:
         "run", F.when(F.col("_down"), F.col("_nd")).otherwise(F.col("_nd") - 1)).drop("_nd")
 
 
-def outage_episodes(ev: DataFrame, ended_only: bool = False) -> DataFrame:
-    """Maximal runs of consecutive DOWN reports per link and what ended them.
+def down_runs(ev: DataFrame, unended: DataFrame | None = None) -> DataFrame:
+    """Runs of consecutive DOWN reports per link, and whether and when a later report ended them.
 
-    ended_only keeps the runs a later record ended, as the continuous job emits.
+    Runs are numbered by the link's other reports before them, and each such report has a
+    number, so some rows count no DOWN reports. `unended` has the rows that earlier
+    reports left without an end; the link's first run goes on from there.
     """
-    runs = _runs(ev, ["key"])
     down = F.col("_down")
-    g = (runs.groupBy("key", "run").agg(
-            F.count_if(down).alias("down_reports"),
-            F.min(F.when(down, F.struct("ord", "log_partition", "log_offset", "ts"))).alias("_first"),
-            F.max(F.when(down, F.struct("ord", "ts"))).alias("_last"),
-            F.max(F.when(~down, F.struct("ord", "status", "ts"))).alias("_end"))
-         .where(F.col("down_reports") > 0))
-    if ended_only:
-        g = g.where(F.col("_end").isNotNull())
-    return g.select("key", F.col("_first.log_partition").alias("first_log_partition"),
+    runs = (_runs(ev, ["key"]).groupBy("key", "run").agg(
+                F.count_if(down).alias("down_reports"),
+                F.min(F.when(down, F.struct("ord", "log_partition", "log_offset", "ts"))).alias("_first"),
+                F.max(F.when(down, F.struct("ord", "ts"))).alias("_last"),
+                F.max(F.when(~down, F.struct("ord", "status", "ts"))).alias("_end"))
+            .select("key", "run", "down_reports", F.col("_first.log_partition").alias("first_log_partition"),
                     F.col("_first.log_offset").alias("first_log_offset"),
                     F.col("_first.ts").alias("start_ts"), F.col("_last.ts").alias("end_ts"),
-                    "down_reports",
-                    F.when(F.col("_end.status") == "UP", F.col("_end.ts")).alias("recovery_ts"))
+                    F.when(F.col("_end.status") == "UP", F.col("_end.ts")).alias("recovery_ts"),
+                    F.col("_end").isNotNull().alias("ended")))
+    if unended is None:
+        return runs
+    begun = unended.select("key", F.lit(0).cast("long").alias("run"), F.struct("*").alias("_begun"))
+    first = lambda c: F.when(F.col("_begun").isNotNull(), F.col(f"_begun.{c}")).otherwise(F.col(c)).alias(c)
+    reports = F.coalesce("down_reports", F.lit(0)) + F.coalesce("_begun.down_reports", F.lit(0))
+    return runs.join(begun, ["key", "run"], "full").select(
+        "key", "run", reports.alias("down_reports"), first("first_log_partition"), first("first_log_offset"), first("start_ts"),
+        F.coalesce("end_ts", "_begun.end_ts").alias("end_ts"), "recovery_ts", F.coalesce("ended", F.lit(False)).alias("ended"))
+
+
+def outage_episodes(ev: DataFrame, ended_only: bool = False) -> DataFrame:
+    """Maximal runs of consecutive DOWN reports per link and what ended them.
+
+    ended_only keeps the runs a later record ended, as the continuous job emits.
+    """
+    runs = down_runs(ev).where(F.col("down_reports") > 0)
+    return (runs.where("ended") if ended_only else runs).select(
+        "key", "first_log_partition", "first_log_offset", "start_ts", "end_ts", "down_reports", "recovery_ts")
 
 
 def link_mttr(episodes: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
-"""What the continuous jobs remember for each key, in Spark's keyed state.
+"""What the continuous reporter remembers for each link, in Spark's keyed state.
 
-Rows of one batch come in any order and are put in arrival order first; batches follow
-each other in arrival order. Rows without a link only carry the clock.
+Rows without a link only carry the clock.
 """
 
 from __future__ import annotations
@@ -17,37 +16,6 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def in_order(rows: Iterator[Row]) -> list[Row]:
-    return sorted(rows, key=lambda r: (r.ingest_ts, r.log_partition, r.log_offset))
-
-
-class OpenOutage(StatefulProcessor):
-    """One link's present run of DOWN reports, emitted when another report ends it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.run = handle.getValueState(
-            "run", "log_partition int, log_offset long, start_ts timestamp, end_ts timestamp, reports long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        if key[0] is None:
-            return
-        run = tuple(self.run.get()) if self.run.exists() else None
-        for r in in_order(rows):
-            if r.status == "DOWN":
-                run = (*run[:3], r.ts, run[4] + 1) if run else (r.log_partition, r.log_offset, r.ts, r.ts, 1)
-            elif run:
-                yield Row(key=key[0], first_log_partition=run[0], first_log_offset=run[1], start_ts=run[2], end_ts=run[3],
-                          down_reports=run[4], recovery_ts=r.ts if r.status == "UP" else None)
-                run = None
-        if run:
-            self.run.update(run)
-        else:
-            self.run.clear()
-
-    def close(self) -> None:
-        pass
-
-
 class ReportRule(StatefulProcessor):
     """One polled link: its last status, and the polls that earlier ones may still precede.
 

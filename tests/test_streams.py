@@ -62,6 +62,33 @@ def test_windows_keep_no_state_in_python(spark, base, tmp_path):
     assert "Aggregate" in plan and "TransformWithState" not in plan
 
 
+def test_outage_goes_on_over_batches(spark, tmp_path):
+    # Made up for the test: link a is down over three batches and silent in one; b is down at the end.
+    batches = ["a1D b2U", "a3D a4D", "b5U", "a6D a7U a8D b9D", "a10U"]
+    ingest = IngestJob(spark, f"{tmp_path}/ingest")
+    job = EpisodeJob(ingest, f"{tmp_path}/episodes")
+    for batch in batches:
+        rows = [(int(r[1:-1]), r[0], '{"status": "%s"}' % {"D": "DOWN", "U": "UP"}[r[-1]]) for r in batch.split()]
+        at = F.timestamp_seconds("log_offset")
+        reports = spark.createDataFrame(rows, "log_offset long, msg_key string, payload string").select(
+            F.lit("link.status").alias("topic"), F.lit(0).alias("log_partition"), "log_offset", at.alias("event_ts"),
+            at.alias("ingest_ts"), "msg_key", "payload")
+        reports.select(schemas.REPORTS.names).coalesce(1).write.mode("append").parquet(f"{tmp_path}/link.status")
+        ingest.start(f"{tmp_path}/link.status").awaitTermination()
+        job.start().awaitTermination()
+    seconds = [F.unix_seconds(c) for c in ("start_ts", "end_ts", "recovery_ts")]
+    found = job.results().select("key", "first_log_offset", *seconds, "down_reports").orderBy("first_log_offset").collect()
+    assert [tuple(r) for r in found] == [("a", 1, 1, 6, 7, 4), ("a", 8, 8, 8, 10, 1)]
+
+
+def test_episodes_run_no_python_state(spark, base, tmp_path):
+    ingest = IngestJob(spark, f"{tmp_path}/ingest")
+    ingest.start(f"{base}/link_reports.parquet").awaitTermination()
+    query = EpisodeJob(ingest, f"{tmp_path}/episodes").start()
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+
+
 def test_repeats_are_forgotten_after_a_time(spark, base, tmp_path):
     deal(jobs.raw_reports(spark, base), ["ingest_ts"], f"{tmp_path}/link.status", 5)
     job = IngestJob(spark, f"{tmp_path}/ingest", repeats_within="1 hour")
