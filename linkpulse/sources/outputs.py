@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from linkpulse import schemas
 from linkpulse.functions import jsonfields as J
-from linkpulse.operators.windows import once
 
 SUMMARY_TOPICS = ["link.tumbling", "link.hopping"]
 ALERT_TOPICS = ["link.sliding"]
@@ -33,7 +32,7 @@ def _count(v: Column, field: str) -> Column:
 
 def _checked(msgs: DataFrame, strings: list[str], counts: list[str]) -> DataFrame:
     payload = F.col("payload")
-    df = once(msgs, J.parse(payload).alias("_v"))
+    df = J.with_parsed(msgs, payload, "_v")
     v = F.col("_v")
     ok = J.is_object(payload, v) & J.status_ok(J.field_type(v, "status"), J.get_string(v, "status"))
     for f in strings:

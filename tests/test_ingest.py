@@ -85,3 +85,8 @@ def test_summary_and_alert_round_trip(spark):
     aback = O.alert_messages(amsgs)
     acols = ["key", "name", "ip", "down_count", "codes", "status"]
     assert sorted(map(tuple, aback.select(*acols).collect())) == sorted(map(tuple, al.select(*acols).collect()))
+
+
+def test_payloads_are_parsed_once(spark):
+    plan = R.split_records(_raw(spark, ["{}"]))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("parse_json(") == 1
