@@ -18,7 +18,7 @@ from linkpulse import schemas
 from linkpulse.plans.polls import publish_messages
 from linkpulse.sources import polls as P
 from linkpulse.streaming import keyed
-from linkpulse.streaming.ingest import STATE_STORE, read_stream, run
+from linkpulse.streaming.ingest import keep_state, read_stream, run
 
 _REPORT = "poll_id long, link_name string, ip string, poll_ts timestamp, status string, code string, bias double"
 #: Later than any poll.
@@ -33,7 +33,7 @@ class ReportRuleJob:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        keep_state(spark)
         self._mark(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
 
     def _mark(self, until: dt.datetime) -> None:
