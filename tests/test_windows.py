@@ -70,6 +70,19 @@ def test_folds_within_one_window(spark, statuses, ups, downs, toggles, streak, s
     assert m.where("window_start_ms = 0").first().down_count == streak
 
 
+def test_sliding_codes_of_a_busy_link_out_of_order(spark):
+    rng = random.Random(5)
+    rows = [("k", rng.randrange(i, i + 40) if rng.random() < 0.9 else max(i - 60, 0), rng.choice(["-", "é", "trace", ""]), "DOWN")
+            for i in range(300)] + [("k", 1000, "z", "UP")]
+    expected = {}
+    for start in {s for _, t, _, _ in rows for s in (max(t - 30, 0), t + 1)}:
+        inside = [code for _, t, code, _ in rows if start <= t <= start + 30]
+        if inside and start + 30 <= 1000:
+            expected[start] = "".join(inside)
+    got = WD.sliding_monitor(link_frame(spark, rows), 30).collect()
+    assert {w.window_start_ms: w.codes for w in got} == expected and len(got) == len(expected)
+
+
 def test_late_records_replay(spark):
     ev = link_frame(spark, spec("a@2 b@12 x@5 y@6 c@11 z@30"))
     assert codes(WD.tumbling_summary_replay(ev, 10, 0)) == [(0, 10, "a"), (10, 20, "bc")]
