@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from linkpulse.operators.ordered import with_previous, with_running
-from linkpulse.plans.quality import normalise_key
 
 HOUR_MS = 3_600_000
 
@@ -48,10 +47,9 @@ def lost_recoveries(ev: DataFrame, limit_ms: int = 10_000) -> DataFrame:
     """DOWN reports followed by more than `limit_ms` of silence, in order of event time.
 
     A link that is down reports about every second, so the reports after these were
-    lost. Spellings of a link's name count as one link. `ev` is read several times.
+    lost. `link` is the name that all spellings of a link's key share. `ev` is read several times.
     """
-    names = ev.select("key").distinct().withColumn("link", normalise_key("key"))
-    rows = ev.join(names, "key").withColumns({"place": F.struct("t_ms", "ord"), "hour": F.floor(F.col("t_ms") / HOUR_MS)})
+    rows = ev.withColumns({"place": F.struct("t_ms", "ord"), "hour": F.floor(F.col("t_ms") / HOUR_MS)})
     report = ["log_partition", "log_offset", "ts", "status", "t_ms"]
     pairs = with_previous(rows, ["link"], "place", "hour", report).where("has_prev").select(
         "link", *(F.col(f"prev_{c}").alias(c) for c in report), F.col("ts").alias("next_ts"), F.col("status").alias("next_status"),

@@ -58,3 +58,9 @@ def test_lost_recoveries(spark, base):
     got = {(r.log_partition, r.log_offset, r.last_down_ts, r.next_ts, r.next_status, r.silence_ms)
            for r in jobs.lost_recoveries(spark, base).collect()}
     assert got == expected and got
+
+
+def test_lost_recoveries_sends_no_link_to_one_task(spark, base):
+    plan = jobs.lost_recoveries(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+    # Reports are only joined by link and hour.
+    assert plan.count("Join") == plan.count("Join LeftOuter") == 1
