@@ -1,5 +1,7 @@
 """Continuous jobs return what their batch replays return, whatever the batches, their files and restarts."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -116,6 +118,17 @@ def test_poll_rule_in_any_batches(spark, base, tmp_path, batches):
     assert_same(job.messages(), jobs.link_publish(spark, base).toPandas())
 
 
+def test_report_rule_keeps_only_seen_polls_in_state(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(i, "a", "ip", "p", start + dt.timedelta(minutes=i), s, None, "-", 0.9) for i, s in enumerate(["DOWN", "UP", "UP"])]
+    spark.createDataFrame(rows, schemas.POLLS).write.parquet(f"{tmp_path}/polls")
+    job = ReportRuleJob(spark, f"{tmp_path}/job")
+    query = job.complete(f"{tmp_path}/polls")
+    query.awaitTermination()
+    assert [o["operatorName"] for o in json.loads(query.lastProgress.json)["stateOperators"]] == ["dedupe"]
+    assert sorted(r.poll_id for r in job.reports().collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("batches", [1, 3])
 def test_latest_alerts(spark, base, tmp_path, batches):
     table, source = AlertTable(spark, f"{tmp_path}/table"), f"{tmp_path}/link.sliding"
