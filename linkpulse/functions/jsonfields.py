@@ -37,8 +37,15 @@ def parse(text: Column) -> Column:
 
 
 def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Adds `parse(text)` as a column. Each text is parsed once, where the expression alone parses it for every use of the array."""
-    return once(once(df, _framed(text).alias("_items")), _whole(text, F.col("_items")).alias(name)).drop("_items")
+    """Adds `parse(text)` as a column. Each text is parsed once, where the expression alone parses it for every use of the array.
+
+    An object without inner braces ends at its only closing one. If that is the text's last
+    character, nothing can follow the object, and it is parsed without the array.
+    """
+    flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    items = F.when(flat, F.try_parse_json(text)).otherwise(_framed(text))
+    value = F.when(F.col("_flat"), F.col("_items")).otherwise(_whole(text, F.col("_items")))
+    return once(once(df, flat.alias("_flat"), items.alias("_items")), value.alias(name)).drop("_flat", "_items")
 
 
 def is_object(text: Column, parsed: Column) -> Column:

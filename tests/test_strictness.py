@@ -24,3 +24,17 @@ def test_late_record_opens_no_closed_window(spark):
     rows = [("a", 100, "1", "DOWN"), ("z", 200, "2", "DOWN"), ("x", 110, "3", "DOWN"), ("q", 400, "4", "DOWN")]
     got = windowed.sliding_alerts_replay(link_frame(spark, rows), diff_ms=30, threshold=1)
     assert {(r.key, r.window_start_ms) for r in got.collect()} == {("a", 70), ("z", 170)}
+
+
+def test_objects_parsed_alone_are_the_whole_text(spark):
+    # Made-up payloads; only the first three hold one object and nothing else.
+    texts = ['{"a":1}', '{"a":{"b":1}}', '{"a":"}"} ', '{"a":1}x', '{"a":1}}', '{"a":1}{"b":2}', '1}', '{"a":1', "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r.i for r in J.with_parsed(rows, F.col("t"), "v").where("v is not null").collect()}
+    assert got == {0, 1, 2}
+
+
+def test_plain_objects_need_no_array_around_them(spark, monkeypatch):
+    monkeypatch.setattr(J, "_framed", lambda text: F.try_parse_json(F.lit("[")))
+    rows = spark.createDataFrame([('{"a":1}',), ('{"a":{"b":1}}',)], "t string")
+    assert [r.t for r in J.with_parsed(rows, F.col("t"), "v").where("v is not null").collect()] == ['{"a":1}']
