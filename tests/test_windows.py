@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +148,19 @@ def test_streaks_of_disordered_records(spark, grace):
                 expected.add((key, start, streak, "".join(r[1] for r in inside), inside[-1][2]))
     got = W.sliding_folds(ev, 10, grace).select("key", "window_start_ms", "down_count", "codes", "status").collect()
     assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_spans_without_enough_downs_are_left_out(spark, monkeypatch):
+    # One record of link "b" in five is DOWN, all of "a" are.
+    rows = [(k, 7 * i, "x", "DOWN" if k == "a" or i % 5 == 0 else "UP") for i in range(60) for k in "ab"]
+    ev = link_frame(spark, rows)
+    every = W.sliding_folds(ev, 30).where("down_count >= 4").collect()
+    assert sorted(every) == sorted(W.sliding_folds(ev, 30, least=4).collect())
+
+    def keys(batches):
+        for rows in batches:
+            nothing = [pa.nulls(len(rows), t) for t in (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string())]
+            yield pa.RecordBatch.from_arrays([rows["key"], *nothing], ["key", "window_start_ms", "window_end_ms", "name", "ip", "down_count", "codes", "status"])
+
+    monkeypatch.setattr(W.sliding, "folds", lambda *_: keys)
+    assert {r.key for r in W.sliding_folds(ev, 30, least=4).collect()} == {"a"}
