@@ -17,7 +17,7 @@ FLOAT_TYPES = ["FLOAT", "DOUBLE"]
 def _framed(text: Column) -> Column:
     """The text as the first item of a JSON array whose second and last item is the text's own hash."""
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), F.xxhash64(text).cast("string"), F.lit("]")))
+    return F.concat(F.lit("["), text, F.lit("\n,"), F.xxhash64(text).cast("string"), F.lit("]"))
 
 
 def _whole(text: Column, items: Column) -> Column:
@@ -33,7 +33,7 @@ def parse(text: Column) -> Column:
     can hold that by chance or by copying a fixed mark. Of repeated field names,
     the last one counts.
     """
-    return _whole(text, _framed(text))
+    return _whole(text, F.try_parse_json(_framed(text)))
 
 
 def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
@@ -43,7 +43,7 @@ def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
     character, nothing can follow the object, and it is parsed without the array.
     """
     flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
-    items = F.when(flat, F.try_parse_json(text)).otherwise(_framed(text))
+    items = F.try_parse_json(F.when(flat, text).otherwise(_framed(text)))
     value = F.when(F.col("_flat"), F.col("_items")).otherwise(_whole(text, F.col("_items")))
     return once(once(df, flat.alias("_flat"), items.alias("_items")), value.alias(name)).drop("_flat", "_items")
 

@@ -35,6 +35,6 @@ def test_objects_parsed_alone_are_the_whole_text(spark):
 
 
 def test_plain_objects_need_no_array_around_them(spark, monkeypatch):
-    monkeypatch.setattr(J, "_framed", lambda text: F.try_parse_json(F.lit("[")))
+    monkeypatch.setattr(J, "_framed", lambda text: F.lit("["))
     rows = spark.createDataFrame([('{"a":1}',), ('{"a":{"b":1}}',)], "t string")
     assert [r.t for r in J.with_parsed(rows, F.col("t"), "v").where("v is not null").collect()] == ['{"a":1}']
